@@ -19,6 +19,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from revlens.schemas import (
     GAME_NAME_MAX,
@@ -61,8 +62,14 @@ class ReviewStore:
             empty.write.mode("ignore").partitionBy(LOAD_COLUMN).parquet(self.path(name))
 
     # -- reads --------------------------------------------------------------
+    def _own(self, name: str, schema) -> DataFrame:
+        """The rows the store's own loads wrote to ``name``, with their
+        ``load`` partition value."""
+        with_load = StructType(schema.fields + [StructField(LOAD_COLUMN, StringType())])
+        return self.spark.read.schema(with_load).option("basePath", self.path(name)).parquet(self.path(name))
+
     def _read(self, name: str, schema, base: DataFrame | None, exclude_load: str | None) -> DataFrame:
-        own = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
+        own = self._own(name, schema)
         if exclude_load is not None:
             # A filter on the partition column: the excluded folder is not listed.
             own = own.where(F.col(LOAD_COLUMN) != exclude_load)
@@ -81,7 +88,7 @@ class ReviewStore:
 
     def own_reviews(self) -> DataFrame:
         """The rows the store's own loads wrote, with their ``load`` id."""
-        return self.spark.read.schema(REVIEWS).option("basePath", self.path("reviews")).parquet(self.path("reviews"))
+        return self._own("reviews", REVIEWS)
 
     def load_rows(self, table: str, load_id: str) -> DataFrame:
         """The rows one load wrote to ``table``."""
@@ -190,7 +197,7 @@ def with_row_problems(kept: DataFrame, games: DataFrame) -> DataFrame:
     reasons = F.array_sort(
         F.array_union(review_violations(joined), F.when(orphan, F.array(F.lit("orphan_appid"))).otherwise(F.array().cast("array<string>")))
     )
-    return joined.drop("_known").withColumn("reasons", reasons)
+    return joined.withColumn("reasons", reasons).drop("_known")
 
 
 def batch_status(checked: DataFrame) -> DataFrame:
