@@ -127,12 +127,23 @@ def _score_sums(
     ).withColumn("_low", F.transform("_toks", F.lower))
 
     low = F.col("_low")
-    exploded = prepared.select(
+    # Whole-text facts are computed once per review, before the explode, so
+    # that no token row re-scans its review's token array.
+    per_text = prepared.select(
         *keys,
         "_blank",
         "_excl",
+        "_toks",
+        "_low",
         F.exists("_toks", lambda x: ~is_all_caps(x)).alias("_mixed"),
         F.array_position(low, rules.contrast_word).cast("int").alias("_but"),
+    )
+    exploded = per_text.select(
+        *keys,
+        "_blank",
+        "_excl",
+        "_mixed",
+        "_but",
         F.posexplode_outer(
             F.arrays_zip(
                 F.col("_toks").alias("tok"),

@@ -217,14 +217,22 @@ def batch_status(checked: DataFrame) -> DataFrame:
 
 
 # -- keys ---------------------------------------------------------------------
-def stored_keys_among(stored: DataFrame, batch_keys: DataFrame, key: str = "review_id") -> DataFrame:
+def stored_keys_among(
+    stored: DataFrame, batch_keys: DataFrame, key: str = "review_id", materialized: bool = False
+) -> DataFrame:
     """Keys of ``batch_keys`` that ``stored`` already holds.
 
-    A daily batch is small next to the store, so its keys are broadcast
-    (after a size check) and the store is only scanned, never shuffled;
-    larger batches fall back to a shuffle join."""
+    A daily batch is small next to the store.  When the batch is
+    ``materialized`` (checkpointed, so counting it is cheap) its distinct
+    keys are broadcast after a size check and the store is only scanned,
+    never shuffled; a batch over the limit falls back to a shuffle join.  A
+    lazy batch is not counted ahead (that would run its whole plan twice):
+    adaptive execution then picks the join from the measured size of the
+    batch side at run time."""
     distinct_keys = batch_keys.select(key).where(F.col(key).isNotNull()).distinct()
-    return stored.select(key).join(checked_broadcast(distinct_keys, BROADCAST_MAX_ROWS), key, "left_semi").distinct()
+    if materialized:
+        distinct_keys = checked_broadcast(distinct_keys, BROADCAST_MAX_ROWS)
+    return stored.select(key).join(distinct_keys, key, "left_semi").distinct()
 
 
 def new_reviews(kept: DataFrame, stored: DataFrame) -> DataFrame:

@@ -50,8 +50,18 @@ def _field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
+def by_page(pages: DataFrame) -> DataFrame:
+    """Landed rows hash-partitioned by page (run, game, page number).
+
+    Every later step groups or joins on the page key or a superset of it,
+    so this is the landing's only wide exchange of bodies; it also spreads
+    the JSON parsing over all cores when the landing comes in few files."""
+    return pages.repartition(*[F.col(c) for c in PAGE_KEY])
+
+
 def classify_attempts(pages: DataFrame) -> DataFrame:
-    """Per landed row: ``ok``, ``n_elements`` and ``cursor``.
+    """Per landed row: the parsed body ``doc`` (Variant, null unless good),
+    ``ok``, ``n_elements`` and ``cursor``.
 
     A response is good when its status is 200 and its body is a JSON object.
     The object test looks at the first non-blank character of text that
@@ -70,6 +80,7 @@ def classify_attempts(pages: DataFrame) -> DataFrame:
         "status",
         "body",
         "fetched_at",
+        F.when(ok, doc).alias("doc"),
         ok.alias("ok"),
         F.when(ok, F.coalesce(F.array_size(arr), F.lit(0))).cast("int").alias("n_elements"),
         F.when(ok & (_kind(cur) == "STRING"), F.try_variant_get(cur, "$", "string")).alias("cursor"),
@@ -80,10 +91,11 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     """Every distinct landed attempt with its classification:
     ``run_id, appid, page_no, attempt, status, ok, n_elements, cursor``.
 
-    Exact copies count once.  The body is classified before de-duplication,
-    so the shuffle moves only the small result columns."""
+    Exact copies count once.  Rows are spread by page before parsing; the
+    de-duplication then needs no further exchange, because the page key is
+    part of every row's identity."""
     return (
-        classify_attempts(pages)
+        classify_attempts(by_page(pages))
         .select(*ATTEMPT_KEY, "status", "ok", "n_elements", "cursor")
         .distinct()
     )
@@ -100,16 +112,18 @@ def resolve_attempts(pages: DataFrame, runs: DataFrame) -> DataFrame:
     (``max_attempts``, 3 for an unknown run): ``run_id, appid, page_no,
     fetched, attempt, body`` with ``n_elements`` and ``cursor`` of that body.
 
-    One aggregate does it: ``min_by`` keeps the body of the smallest allowed
-    good attempt, and exact copies of a row collapse in the same step."""
-    cls = classify_attempts(pages).join(
+    One aggregate does it: ``min_by`` keeps the body (and its parsed form
+    ``doc``) of the smallest allowed good attempt, and exact copies of a row
+    collapse in the same step.  The aggregate runs on the page partitioning
+    of :func:`by_page`, so it adds no exchange."""
+    cls = classify_attempts(by_page(pages)).join(
         _run_settings(runs).select("run_id", "max_attempts"), "run_id", "left"
     )
     allowed = F.col("attempt") <= F.coalesce(F.col("max_attempts"), F.lit(DEFAULT_MAX_ATTEMPTS))
     good_attempt = F.when(F.col("ok") & allowed, F.col("attempt"))
     chosen = cls.groupBy(*PAGE_KEY).agg(
         F.min_by(
-            F.struct("attempt", "body", "n_elements", "cursor"),
+            F.struct("attempt", "body", "doc", "n_elements", "cursor"),
             good_attempt,
         ).alias("_c")
     )
@@ -118,6 +132,7 @@ def resolve_attempts(pages: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("_c").isNotNull().alias("fetched"),
         F.col("_c.attempt").alias("attempt"),
         F.col("_c.body").alias("body"),
+        F.col("_c.doc").alias("doc"),
         F.col("_c.n_elements").alias("n_elements"),
         F.col("_c.cursor").alias("cursor"),
     )
@@ -128,7 +143,7 @@ def _elements(chosen: DataFrame) -> DataFrame:
     element as a Variant ``el`` and its position ``pos``."""
     return chosen.where(F.col("fetched")).select(
         *PAGE_KEY,
-        F.posexplode(F.try_variant_get(_doc(F.col("body")), "$.reviews", "array<variant>")).alias("pos", "el"),
+        F.posexplode(F.try_variant_get(F.col("doc"), "$.reviews", "array<variant>")).alias("pos", "el"),
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
@@ -247,9 +262,25 @@ def filter_language(parsed: DataFrame, language: str = "english") -> DataFrame:
     return parsed.where(F.col("language") == F.lit(language))
 
 
+def page_meta(chosen: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per requested page: ``fetched, attempt, n_elements, cursor`` of the
+    chosen response and ``n_valid``, its number of valid parsed rows."""
+    valid = parsed.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).cast("int").alias("n_valid"))
+    return (
+        chosen.select(*PAGE_KEY, "fetched", "attempt", "n_elements", "cursor")
+        .join(valid, PAGE_KEY, "left")
+        .withColumn("n_valid", F.coalesce(F.col("n_valid"), F.lit(0)))
+    )
+
+
 def page_chain(chosen: DataFrame, parsed: DataFrame, runs: DataFrame) -> DataFrame:
     """The pages the cursor walk of each (run, game) consumed:
-    ``run_id, appid, page_no, attempt, n_elements, n_valid``.
+    ``run_id, appid, page_no, attempt, n_elements, n_valid``."""
+    return walk_chains(page_meta(chosen, parsed), runs)
+
+
+def walk_chains(meta: DataFrame, runs: DataFrame) -> DataFrame:
+    """The cursor walk over page metadata (:func:`page_meta`).
 
     Page k is kept when it was fetched and not empty, every page before it
     was fetched, full (``page_size`` raw elements) and carried a cursor, and
@@ -258,13 +289,8 @@ def page_chain(chosen: DataFrame, parsed: DataFrame, runs: DataFrame) -> DataFra
 
     The rule is a running count over each chain's page metadata; bodies
     are not involved, and a chain holds only a few dozen pages."""
-    valid = parsed.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).cast("int").alias("n_valid"))
-    pages = (
-        chosen.where(F.col("page_no") >= 0)
-        .select(*PAGE_KEY, "fetched", "attempt", "n_elements", "cursor")
-        .join(valid, PAGE_KEY, "left")
-        .join(_run_settings(runs).select("run_id", "num_reviews", "page_size"), "run_id", "inner")
-        .withColumn("n_valid", F.coalesce(F.col("n_valid"), F.lit(0)))
+    pages = meta.where(F.col("page_no") >= 0).join(
+        _run_settings(runs).select("run_id", "num_reviews", "page_size"), "run_id", "inner"
     )
     full = (
         F.col("fetched")
@@ -289,18 +315,54 @@ def page_chain(chosen: DataFrame, parsed: DataFrame, runs: DataFrame) -> DataFra
     return kept.select(*PAGE_KEY, "attempt", "n_elements", "n_valid")
 
 
+PAGE_META_COLUMNS = ["fetched", "attempt", "n_elements", "cursor"]
+
+
+def page_rows(chosen: DataFrame) -> DataFrame:
+    """One row per element of each fetched page, parsed (typed columns,
+    ``reason``, ``review_ref``), plus one row with a null ``pos`` for each
+    page that gave no element; every row carries its page's metadata.
+
+    This single table holds everything the later steps need from the
+    bodies, so the landing is parsed once."""
+    arr = F.when(F.col("fetched"), F.try_variant_get(F.col("doc"), "$.reviews", "array<variant>"))
+    exploded = chosen.select(*PAGE_KEY, *PAGE_META_COLUMNS, F.posexplode_outer(arr).alias("pos", "el"))
+    has_el = F.col("pos").isNotNull()
+    cols = _parsed_columns(F.col("el"))
+    return exploded.select(
+        *PAGE_KEY,
+        *PAGE_META_COLUMNS,
+        F.col("pos").cast("int").alias("pos"),
+        *[F.when(has_el, c).alias(name) for name, c in cols.items()],
+    )
+
+
 class Landing:
-    """The ingest chain over one landing table and its run settings, with
-    each stage built once and shared by the stages after it."""
+    """The ingest chain over one landing table and its run settings.
+
+    The landing is shuffled by page once, each page's chosen response is
+    parsed once into :func:`page_rows`, and that table is checkpointed in
+    the session's shared folder (``materialize``).  The checkpoint keeps the
+    page partitioning, so the per-page counts need no further exchange, and
+    it cuts the lineage back to the bodies: a lost executor re-reads the
+    checkpoint instead of re-parsing the landing."""
 
-    def __init__(self, pages: DataFrame, runs: DataFrame):
+    def __init__(self, pages: DataFrame, runs: DataFrame, materialize: bool = True):
         self.pages = pages
         self.runs = runs
         self.chosen = resolve_attempts(pages, runs)
-        self.elements = parse_elements(self.chosen)
+        rows = page_rows(self.chosen.select(*PAGE_KEY, "doc", *PAGE_META_COLUMNS))
+        if materialize:
+            rows = rows.checkpoint()
+        self.rows = rows
+        self.elements = rows.where(F.col("pos").isNotNull())
         self.parsed = self.elements.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
         self.rejected = self.elements.where(F.col("reason").isNotNull()).select(*ELEMENT_KEY, "review_ref", "reason")
-        self.chain = page_chain(self.chosen, self.parsed, runs)
+        self.meta = rows.groupBy(*PAGE_KEY).agg(
+            *[F.first(c).alias(c) for c in PAGE_META_COLUMNS],
+            F.count_if(F.col("pos").isNotNull() & F.col("reason").isNull()).cast("int").alias("n_valid"),
+        )
+        self.chain = walk_chains(self.meta, runs)
 
     def kept_parsed(self) -> DataFrame:
         """Parsed rows of the pages the cursor walk kept."""
