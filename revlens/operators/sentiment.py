@@ -57,6 +57,11 @@ class ScoringRules:
     exclamation_max: int = 4
     alpha: float = 15.0
     decimals: int = 4
+    # Token contributions are summed as whole multiples of 1 / sum_units.
+    # Valences have one decimal and the rule constants at most six, so every
+    # contribution is an exact multiple of 1e-12 and the integer sum equals
+    # the exact sum whatever order the partitions add up in.
+    sum_units: float = 1e12
     label_threshold: float = LABEL_THRESHOLD
 
 
@@ -188,8 +193,9 @@ def _score_sums(
     )
     contribution = adjusted * contrast
 
-    summed = hits.groupBy(*keys, "_blank", "_excl").agg(F.sum(contribution).alias("_raw"))
-    raw = F.coalesce(F.col("_raw"), F.lit(0.0))
+    units = F.floor(contribution * rules.sum_units + 0.5).cast("long")
+    summed = hits.groupBy(*keys, "_blank", "_excl").agg(F.sum(units).alias("_units"))
+    raw = F.coalesce(F.col("_units") / F.lit(rules.sum_units), F.lit(0.0))
     s = raw + F.signum(raw) * rules.exclamation_step * F.col("_excl")
     return summed.select(*keys, "_blank", F.when(~F.col("_blank"), s).alias("_s"))
 
@@ -276,3 +282,115 @@ def scoring_counts(reviews: DataFrame) -> DataFrame:
         F.count_if(~blank).alias("scored"),
         F.count_if(blank).alias("skipped"),
     )
+
+
+# Unicode white space for the SQL statements below (DuckDB regular
+# expressions): the White_Space property plus U+001C..U+001F.
+_SQL_WS = r"\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}"
+
+# Tokens of every non-blank review with their three previous tokens, the
+# whole-text facts (a token that is not all caps, first "but") and, per
+# review, blank and the number of "!".  Written with window functions (lag),
+# independently of the array-based Spark job.
+_TOKENS_SQL = r"""WITH src AS (
+  SELECT review_id, review_text AS t,
+         review_text IS NULL OR NOT regexp_matches(review_text, '[^WS]') AS blank
+  FROM reviews
+), pieces AS (
+  SELECT review_id, t,
+         list_filter(regexp_split_to_array(t, '[WS]+'), lambda x: x <> '') AS parts
+  FROM src WHERE NOT blank
+), toks AS (
+  SELECT review_id, generate_subscripts(parts, 1) - 1 AS pos, unnest(parts) AS piece FROM pieces
+), stripped AS (
+  SELECT review_id, pos,
+         CASE WHEN length(regexp_replace(piece, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')) < 3 THEN piece
+              ELSE regexp_replace(piece, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') END AS tok
+  FROM toks
+), ctx AS (
+  SELECT review_id, pos, tok, lower(tok) AS low,
+         lag(lower(tok), 1) OVER w AS p1, lag(lower(tok), 2) OVER w AS p2, lag(lower(tok), 3) OVER w AS p3,
+         bool_or(NOT (tok = upper(tok) AND tok <> lower(tok))) OVER (PARTITION BY review_id) AS mixed,
+         min(CASE WHEN lower(tok) = 'but' THEN pos END) OVER (PARTITION BY review_id) AS but_pos
+  FROM stripped
+  WINDOW w AS (PARTITION BY review_id ORDER BY pos)
+)"""
+
+TOKENIZE_SQL = (
+    "WITH " + _TOKENS_SQL.replace("WS", _SQL_WS).split("WITH ", 1)[1]
+    + "\nSELECT review_id, CAST(pos AS INTEGER) AS pos, tok AS token, lower(tok) AS lower FROM stripped"
+)
+
+LEXICON_HITS_SQL = (
+    "WITH " + _TOKENS_SQL.replace("WS", _SQL_WS).split("WITH ", 1)[1]
+    + "\nSELECT c.review_id, CAST(c.pos AS INTEGER) AS pos, c.tok AS token, l.valence"
+    + "\nFROM ctx c JOIN lexicon l ON c.low = l.token"
+)
+
+# Fresh score of every review under the default rules.
+SCORE_REVIEWS_SQL = (
+    "WITH " + _TOKENS_SQL.replace("WS", _SQL_WS).split("WITH ", 1)[1]
+    + r""", hits AS (
+  SELECT c.*, l.valence AS v FROM ctx c JOIN lexicon l ON c.low = l.token
+), contrib AS (
+  SELECT review_id,
+    (v
+     + CASE WHEN tok = upper(tok) AND tok <> lower(tok) AND mixed THEN sign(v) * 0.733 ELSE 0 END
+     + sign(v) * 0.293 * (
+         CASE WHEN p1 IN ('very','extremely','really','so','incredibly','totally') THEN 1.0
+              WHEN p1 IN ('slightly','barely','somewhat','kinda','marginally') THEN -1.0 ELSE 0 END
+       + CASE WHEN p2 IN ('very','extremely','really','so','incredibly','totally') THEN 0.95
+              WHEN p2 IN ('slightly','barely','somewhat','kinda','marginally') THEN -0.95 ELSE 0 END
+       + CASE WHEN p3 IN ('very','extremely','really','so','incredibly','totally') THEN 0.9
+              WHEN p3 IN ('slightly','barely','somewhat','kinda','marginally') THEN -0.9 ELSE 0 END)
+    ) * pow(-0.74, (CASE WHEN p1 IN ('not','never','no','without','cannot','nothing') OR p1 LIKE '%n''t' THEN 1 ELSE 0 END)
+                 + (CASE WHEN p2 IN ('not','never','no','without','cannot','nothing') OR p2 LIKE '%n''t' THEN 1 ELSE 0 END)
+                 + (CASE WHEN p3 IN ('not','never','no','without','cannot','nothing') OR p3 LIKE '%n''t' THEN 1 ELSE 0 END))
+      * CASE WHEN but_pos IS NULL OR pos = but_pos THEN 1.0 WHEN pos < but_pos THEN 0.5 ELSE 1.5 END AS x
+  FROM hits
+), sums AS (
+  SELECT s.review_id, s.blank,
+         coalesce(sum(CAST(floor(c.x * 1e12 + 0.5) AS BIGINT)) / 1e12, 0.0) AS raw,
+         least(length(s.t) - length(replace(s.t, '!', '')), 4) AS excl
+  FROM src s LEFT JOIN contrib c ON s.review_id = c.review_id
+  GROUP BY s.review_id, s.blank, s.t
+), scored AS (
+  SELECT review_id,
+         CASE WHEN NOT blank THEN raw + sign(raw) * 0.292 * excl END AS s
+  FROM sums
+), compound AS (
+  SELECT review_id, round(s / sqrt(s * s + 15), 4) AS c FROM scored
+)
+SELECT review_id, c AS sentiment_compound,
+       CASE WHEN c >= 0.05 THEN 'positive' WHEN c <= -0.05 THEN 'negative'
+            WHEN c IS NOT NULL THEN 'neutral' END AS sentiment_label
+FROM compound"""
+)
+
+SCORE_DRIFT_SQL = (
+    "WITH fresh AS (" + SCORE_REVIEWS_SQL + ")\n"
+    + "SELECT r.appid, r.sentiment_label AS stored_label, f.sentiment_label AS new_label, COUNT(*) AS count\n"
+    + "FROM reviews r JOIN fresh f ON r.review_id = f.review_id GROUP BY 1, 2, 3"
+)
+
+BLANK_TEXT_SQL = (
+    "SELECT review_id, review_text IS NULL OR NOT regexp_matches(review_text, '[^"
+    + _SQL_WS
+    + "]') AS blank FROM reviews"
+)
+
+SCORING_COUNTS_SQL = (
+    "WITH b AS (" + BLANK_TEXT_SQL.replace("SELECT review_id,", "SELECT review_id, appid,") + ")\n"
+    + "SELECT appid, COUNT(*) FILTER (WHERE NOT blank) AS scored, COUNT(*) FILTER (WHERE blank) AS skipped\n"
+    + "FROM b GROUP BY appid"
+)
+
+SENTIMENT_LABEL_SQL = """
+SELECT review_id, sentiment_compound,
+       CASE WHEN sentiment_compound >= 0.05 THEN 'positive' WHEN sentiment_compound <= -0.05 THEN 'negative'
+            WHEN sentiment_compound IS NOT NULL THEN 'neutral' END AS label,
+       (CASE WHEN sentiment_compound >= 0.05 THEN 'positive' WHEN sentiment_compound <= -0.05 THEN 'negative'
+             WHEN sentiment_compound IS NOT NULL THEN 'neutral' END) IS NOT DISTINCT FROM sentiment_label
+         AS matches_stored
+FROM reviews
+"""
