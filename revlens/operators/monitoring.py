@@ -69,3 +69,11 @@ def edited_reviews(kept: DataFrame, stored: DataFrame) -> DataFrame:
     rows = kept.select("review_id", F.col("review_text").alias("landed_text")).join(stored_hit, "review_id", "inner")
     changed = rows.where(~F.col("landed_text").eqNullSafe(F.col("stored_text")))
     return changed.groupBy("review_id", "landed_text", "stored_text").agg(F.count(F.lit(1)).alias("times"))
+
+
+LATE_PAGES_SQL = """
+SELECT DISTINCT p.run_id, p.appid, p.page_no, p.attempt,
+       CAST(date_diff('second', r.started_at, p.fetched_at) AS BIGINT) AS delay_seconds
+FROM review_pages p JOIN fetch_runs r ON p.run_id = r.run_id
+WHERE p.fetched_at - r.started_at > INTERVAL 1 DAY
+"""

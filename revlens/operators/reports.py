@@ -588,3 +588,55 @@ SELECT appid, CAST(date_trunc('month', ingested_at) AS DATE) AS load_month, COUN
 FROM reviews WHERE timestamp_created IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+# Statements for the jobs' default parameters: the three most reviewed games
+# (ties by appid) and the period 2023-01-01 to 2025-01-01.
+_DEFAULT_NAMES_SQL = """
+SELECT g.game_name FROM (
+  SELECT appid, COUNT(*) AS n FROM reviews WHERE appid IS NOT NULL GROUP BY appid
+) c JOIN games g ON c.appid = g.appid
+ORDER BY c.n DESC, c.appid LIMIT 3
+"""
+
+_PERIOD_SQL = (
+    "timestamp_created IS NOT NULL AND timestamp_created >= TIMESTAMP '2023-01-01 00:00:00' "
+    "AND timestamp_created < TIMESTAMP '2025-01-01 00:00:00'"
+)
+
+REVIEWS_WITH_GAME_SQL = """
+SELECT r.review_id, r.appid, g.game_name, g.genre, r.sentiment_compound, r.sentiment_label
+FROM reviews r JOIN games g ON r.appid = g.appid
+"""
+
+EXTREME_GAMES_SQL = "WITH s AS (" + GAME_SUMMARY_SQL.replace("ORDER BY avg_sentiment DESC NULLS FIRST, game_name", "") + """),
+b AS (SELECT max(avg_sentiment) AS hi, min(avg_sentiment) AS lo FROM s WHERE avg_sentiment IS NOT NULL)
+SELECT 'highest' AS side, s.game_name, s.avg_sentiment FROM s, b WHERE s.avg_sentiment = b.hi
+UNION ALL
+SELECT 'lowest' AS side, s.game_name, s.avg_sentiment FROM s, b WHERE s.avg_sentiment = b.lo
+"""
+
+SLICE_PERIOD_SQL = "SELECT review_id, appid, timestamp_created FROM reviews WHERE " + _PERIOD_SQL
+
+SLICE_GAMES_SQL = (
+    "SELECT r.review_id, r.appid, g.game_name FROM reviews r JOIN games g ON r.appid = g.appid "
+    "WHERE g.game_name IN (" + _DEFAULT_NAMES_SQL + ")"
+)
+
+SLICED_MONTHLY_SENTIMENT_SQL = """
+SELECT g.game_name, CAST(date_trunc('month', r.timestamp_created) AS DATE) AS month,
+       COUNT(*) AS reviews, AVG(r.sentiment_compound) AS avg_sentiment
+FROM reviews r JOIN games g ON r.appid = g.appid
+WHERE g.game_name IN (""" + _DEFAULT_NAMES_SQL + ") AND " + _PERIOD_SQL.replace("timestamp_created", "r.timestamp_created") + """
+GROUP BY 1, 2
+"""
+
+GENRE_PERIOD_KPIS_SQL = """
+SELECT g.genre, COUNT(r.review_id) AS total_reviews, AVG(r.sentiment_compound) AS avg_sentiment,
+       AVG(r.playtime_at_review_minutes) AS avg_playtime_minutes,
+       AVG(r.playtime_at_review_minutes) / 60.0 AS avg_playtime_hours,
+       COUNT(DISTINCT r.appid) AS games_analyzed
+FROM reviews r JOIN games g ON r.appid = g.appid
+WHERE """ + _PERIOD_SQL.replace("timestamp_created", "r.timestamp_created") + """
+GROUP BY 1
+"""

@@ -58,7 +58,11 @@ class ReviewStore:
         """Create ``games`` and ``reviews`` with their fixed schemas when they
         are missing; an existing table is left exactly as it is."""
         for name, schema in (("games", GAMES), ("reviews", REVIEWS)):
+            if path_exists(self.spark, self.path(name)):
+                continue
             empty = self.spark.createDataFrame([], schema).withColumn(LOAD_COLUMN, F.lit("init"))
+            # "ignore" also protects a table that another writer created
+            # between the check and this write.
             empty.write.mode("ignore").partitionBy(LOAD_COLUMN).parquet(self.path(name))
 
     # -- reads --------------------------------------------------------------
@@ -345,3 +349,49 @@ def describe_tables(store: ReviewStore) -> DataFrame:
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, row_count bigint"
     )
+
+
+INSERT_GAMES_SQL = """
+WITH valid AS (
+  SELECT * FROM game_updates
+  WHERE appid IS NOT NULL AND game_name IS NOT NULL AND length(game_name) <= 100
+    AND (genre IS NULL OR length(genre) <= 50)
+    AND appid NOT IN (SELECT appid FROM games)
+), ranked AS (
+  SELECT appid, game_name, genre,
+         row_number() OVER (PARTITION BY appid ORDER BY listed_at, game_name, genre NULLS FIRST) AS k
+  FROM valid
+)
+SELECT appid, game_name, genre FROM games
+UNION ALL
+SELECT appid, game_name, genre FROM ranked WHERE k = 1
+"""
+
+GAME_CATALOG_CHANGES_SQL = """
+SELECT u.appid, g.game_name AS stored_name, u.game_name AS new_name, g.genre AS stored_genre,
+       u.genre AS new_genre, min(u.listed_at) AS first_listed
+FROM game_updates u JOIN games g ON u.appid = g.appid
+WHERE u.game_name IS DISTINCT FROM g.game_name OR u.genre IS DISTINCT FROM g.genre
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+CLUSTERED_WRITE_SQL = """
+SELECT review_id, appid, timestamp_created, sentiment_label,
+       CAST(date_trunc('month', timestamp_created) AS DATE) AS month
+FROM reviews
+"""
+
+INIT_TABLES_SQL = """
+WITH cols(table_name, position, column_name, data_type) AS (VALUES
+  ('games', 1, 'appid', 'int'), ('games', 2, 'game_name', 'string'), ('games', 3, 'genre', 'string'),
+  ('reviews', 1, 'review_id', 'bigint'), ('reviews', 2, 'appid', 'int'), ('reviews', 3, 'review_text', 'string'),
+  ('reviews', 4, 'language', 'string'), ('reviews', 5, 'voted_up', 'boolean'),
+  ('reviews', 6, 'playtime_at_review_minutes', 'int'), ('reviews', 7, 'votes_up', 'int'),
+  ('reviews', 8, 'timestamp_created', 'timestamp_ntz'), ('reviews', 9, 'sentiment_compound', 'double'),
+  ('reviews', 10, 'sentiment_label', 'string'), ('reviews', 11, 'ingested_at', 'timestamp_ntz')
+)
+SELECT c.table_name, CAST(c.position AS INTEGER) AS position, c.column_name, c.data_type,
+       CASE c.table_name WHEN 'games' THEN (SELECT COUNT(*) FROM games)
+                         ELSE (SELECT COUNT(*) FROM reviews) END AS row_count
+FROM cols c
+"""

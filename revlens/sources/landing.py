@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from revlens.schemas import DEFAULT_MAX_ATTEMPTS
 from revlens.session import checked_broadcast
+from revlens.session import materialize as materialize_df
 
 PAGE_KEY = ["run_id", "appid", "page_no"]
 ATTEMPT_KEY = PAGE_KEY + ["attempt"]
@@ -353,7 +354,7 @@ class Landing:
         self.chosen = resolve_attempts(pages, runs)
         rows = page_rows(self.chosen.select(*PAGE_KEY, "doc", *PAGE_META_COLUMNS))
         if materialize:
-            rows = rows.checkpoint()
+            rows = materialize_df(rows)
         self.rows = rows
         self.elements = rows.where(F.col("pos").isNotNull())
         self.parsed = self.elements.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)

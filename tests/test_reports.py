@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.operators import reports
+from revlens.operators import monitoring, reports, store
 from revlens.plans import jobs
 from tests.oracle import compare, duck
 
@@ -31,6 +31,17 @@ CASES = {
     "daily_review_volume": (jobs.daily_review_volume, reports.DAILY_REVIEW_VOLUME_SQL),
     "monthly_label_share": (jobs.monthly_label_share, reports.MONTHLY_LABEL_SHARE_SQL),
     "review_lag": (jobs.review_lag, reports.REVIEW_LAG_SQL),
+    "reviews_with_game": (jobs.reviews_with_game, reports.REVIEWS_WITH_GAME_SQL),
+    "extreme_games": (jobs.extreme_games, reports.EXTREME_GAMES_SQL),
+    "slice_period": (jobs.slice_period, reports.SLICE_PERIOD_SQL),
+    "slice_games": (jobs.slice_games, reports.SLICE_GAMES_SQL),
+    "sliced_monthly_sentiment": (jobs.sliced_monthly_sentiment, reports.SLICED_MONTHLY_SENTIMENT_SQL),
+    "genre_period_kpis": (jobs.genre_period_kpis, reports.GENRE_PERIOD_KPIS_SQL),
+    "insert_games": (jobs.insert_games, store.INSERT_GAMES_SQL),
+    "game_catalog_changes": (jobs.game_catalog_changes, store.GAME_CATALOG_CHANGES_SQL),
+    "clustered_write": (jobs.clustered_write, store.CLUSTERED_WRITE_SQL),
+    "init_tables": (jobs.init_tables, store.INIT_TABLES_SQL),
+    "late_pages": (jobs.late_pages, monitoring.LATE_PAGES_SQL),
 }
 
 
