@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.session import checked_broadcast
-from revlens.sources.landing import ATTEMPT_KEY, scan_pages
+from revlens.sources.landing import ATTEMPT_KEY, LANDING_STEPS_SQL, scan_pages
 
 
 def failed_requests(pages: DataFrame) -> DataFrame:
@@ -77,3 +77,19 @@ SELECT DISTINCT p.run_id, p.appid, p.page_no, p.attempt,
 FROM review_pages p JOIN fetch_runs r ON p.run_id = r.run_id
 WHERE p.fetched_at - r.started_at > INTERVAL 1 DAY
 """
+
+
+FAILED_REQUESTS_SQL = LANDING_STEPS_SQL + """
+SELECT run_id, CASE WHEN status IS NULL THEN 'transport' WHEN status <> 200 THEN 'http_' || CAST(status AS VARCHAR) ELSE 'bad_body' END AS kind,
+        COUNT(*) AS attempts, COUNT(DISTINCT (appid, page_no)) AS pages FROM scan WHERE NOT ok GROUP BY 1, 2
+"""
+DUPLICATE_LANDINGS_SQL = LANDING_STEPS_SQL + """
+SELECT review_id, COUNT(*) AS copies, COUNT(DISTINCT p.run_id) AS runs,
+    arg_min(p.run_id, (r.started_at IS NULL, r.started_at, p.run_id)) AS first_run
+    FROM parsed p LEFT JOIN fetch_runs r ON p.run_id = r.run_id GROUP BY review_id HAVING COUNT(*) > 1
+"""
+EDITED_REVIEWS_SQL = LANDING_STEPS_SQL + """
+SELECT k.review_id, k.review_text AS landed_text, s.review_text AS stored_text, COUNT(*) AS times
+    FROM kept k JOIN reviews s ON k.review_id = s.review_id
+    WHERE k.review_text IS DISTINCT FROM s.review_text GROUP BY 1, 2, 3
+"""

@@ -31,6 +31,7 @@ from revlens.schemas import (
     REVIEWS,
 )
 from revlens.session import BROADCAST_MAX_ROWS, checked_broadcast
+from revlens.sources.landing import LANDING_STEPS_SQL
 
 LOAD_COLUMN = "load"
 
@@ -395,3 +396,38 @@ SELECT c.table_name, CAST(c.position AS INTEGER) AS position, c.column_name, c.d
                          ELSE (SELECT COUNT(*) FROM reviews) END AS row_count
 FROM cols c
 """
+
+
+CONSTRAINT_VIOLATIONS_SQL = LANDING_STEPS_SQL + """
+SELECT * FROM (
+    SELECT 'review' AS source, review_id AS ref, run_id, page_no, pos,
+       list_sort(list_filter([CASE WHEN length(language) > 20 THEN 'language_too_long' END,
+                    CASE WHEN playtime_at_review_minutes NOT BETWEEN -2147483648 AND 2147483647 THEN 'playtime_out_of_range' END,
+                    CASE WHEN votes_up NOT BETWEEN -2147483648 AND 2147483647 THEN 'votes_out_of_range' END],
+                   lambda x: x IS NOT NULL)) AS reasons
+    FROM parsed
+    UNION ALL
+    SELECT 'game', CAST(appid AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS INTEGER), CAST(NULL AS INTEGER),
+       list_sort(list_filter([CASE WHEN appid IS NULL THEN 'appid_null' END,
+                    CASE WHEN game_name IS NULL THEN 'name_null' END,
+                    CASE WHEN length(game_name) > 100 THEN 'name_too_long' END,
+                    CASE WHEN length(genre) > 50 THEN 'genre_too_long' END],
+                   lambda x: x IS NOT NULL))
+    FROM game_updates) v
+WHERE len(reasons) > 0
+"""
+ORPHAN_REVIEWS_SQL = LANDING_STEPS_SQL + """
+SELECT run_id, appid, page_no, pos, review_id FROM parsed WHERE appid IS NOT NULL AND appid NOT IN (SELECT appid FROM games)
+"""
+NEW_REVIEWS_SQL = LANDING_STEPS_SQL + """
+SELECT run_id, appid, page_no, pos, review_id FROM kept WHERE review_id NOT IN (SELECT review_id FROM reviews)
+"""
+DEDUP_FIRST_WINS_SQL = LANDING_STEPS_SQL + """
+SELECT review_id, run_id, appid, page_no, pos, review_text, copies FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY r.started_at, k.run_id, appid, page_no, pos) AS n,
+           COUNT(*) OVER (PARTITION BY review_id) AS copies
+    FROM kept k JOIN fetch_runs r ON k.run_id = r.run_id) WHERE n = 1
+"""
+BATCH_STATUS_SQL = LANDING_STEPS_SQL + """
+SELECT run_id, appid, rows, failed, reasons FROM status
+"""

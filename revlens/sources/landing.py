@@ -368,3 +368,154 @@ class Landing:
     def kept_parsed(self) -> DataFrame:
         """Parsed rows of the pages the cursor walk kept."""
         return self.parsed.join(self.chain.select(*PAGE_KEY), PAGE_KEY, "left_semi")
+
+
+# The landing steps as one SQL statement (DuckDB dialect, JSON functions,
+# over views named after the tables): distinct attempts and their
+# classification (scan), the chosen attempt per page (chosen), the review
+# elements and their typed columns (parsed_all, parsed), the cursor walk
+# (chain), the parsed rows of kept pages (kept), their constraint problems
+# (checked), batch status (status), first arrivals among passing batches
+# (firsts), the rows a load adds (new_rows) and per-batch counts
+# (batch_counts).  The statements below select from it.
+LANDING_STEPS_SQL = r"""
+WITH pages AS (
+  SELECT DISTINCT run_id, appid, page_no, attempt, status, body, fetched_at FROM review_pages
+), cls AS (
+  SELECT *, coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+  FROM pages
+), scan AS (
+  SELECT *, CASE WHEN ok THEN body END AS doc,
+         CASE WHEN ok THEN CASE WHEN json_type(body, '$.reviews') = 'ARRAY'
+                                THEN CAST(json_array_length(body, '$.reviews') AS INTEGER) ELSE 0 END END AS n_elements,
+         CASE WHEN ok AND json_type(body, '$.cursor') = 'VARCHAR' THEN json_extract_string(body, '$.cursor') END AS cursor
+  FROM cls
+), allowed AS (
+  SELECT s.*, coalesce(r.max_attempts, 3) AS max_att FROM scan s LEFT JOIN fetch_runs r ON s.run_id = r.run_id
+), best AS (
+  SELECT run_id, appid, page_no, min(CASE WHEN ok AND attempt <= max_att THEN attempt END) AS attempt
+  FROM allowed GROUP BY run_id, appid, page_no
+), chosen AS (
+  SELECT b.run_id, b.appid, b.page_no, b.attempt IS NOT NULL AS fetched, b.attempt, a.body, a.doc, a.n_elements, a.cursor
+  FROM best b LEFT JOIN allowed a
+    ON a.run_id = b.run_id AND a.appid = b.appid AND a.page_no = b.page_no AND a.attempt = b.attempt
+), arrays AS (
+  SELECT run_id, appid, page_no, json_extract(doc, '$.reviews[*]') AS els
+  FROM chosen WHERE fetched AND json_type(doc, '$.reviews') = 'ARRAY' AND n_elements > 0
+), elements AS (
+  SELECT run_id, appid, page_no, CAST(generate_subscripts(els, 1) - 1 AS INTEGER) AS pos, unnest(els) AS el FROM arrays
+), typed AS (
+  SELECT run_id, appid, page_no, pos, el,
+         coalesce(json_type(el) = 'OBJECT', false) AS is_obj,
+         json_type(el, '$.recommendationid') AS rid_t,
+         json_extract_string(el, '$.recommendationid') AS rid_s,
+         json_type(el, '$.timestamp_created') AS ts_t,
+         TRY_CAST(json_extract_string(el, '$.timestamp_created') AS DOUBLE) AS ts_n,
+         json_extract_string(el, '$.timestamp_created') AS ts_s,
+         json_type(el, '$.author') AS au_t
+  FROM elements
+), typed_ids AS (
+  SELECT *,
+         CASE WHEN rid_t IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(rid_s AS BIGINT)
+              WHEN rid_t = 'VARCHAR' AND regexp_full_match(rid_s, '[+-]?[0-9]+')
+                THEN TRY_CAST(regexp_replace(rid_s, '^[+]', '') AS BIGINT) END AS review_id,
+         ts_t IS NULL OR ts_t = 'NULL' OR (ts_t IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND ts_n = 0)
+           OR (ts_t = 'VARCHAR' AND ts_s = '') AS ts_unknown,
+         ts_t IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND ts_n BETWEEN -62135596800 AND 253402300799 AS ts_in_range
+  FROM typed
+), parsed_all AS (
+  SELECT run_id, appid, page_no, pos,
+         CASE WHEN NOT is_obj THEN 'not_object'
+              WHEN NOT (ts_unknown OR ts_in_range) THEN 'bad_timestamp'
+              WHEN review_id IS NULL THEN 'bad_id'
+              WHEN NOT (au_t IS NULL OR au_t = 'OBJECT') THEN 'bad_author' END AS reason,
+         CASE WHEN is_obj AND rid_t IS NOT NULL AND rid_t <> 'NULL' THEN rid_s ELSE 'unknown' END AS review_ref,
+         review_id,
+         CASE WHEN json_type(el, '$.review') IS NULL THEN '' ELSE json_extract_string(el, '$.review') END AS review_text,
+         CASE WHEN json_type(el, '$.language') IS NULL THEN '' ELSE json_extract_string(el, '$.language') END AS language,
+         TRY_CAST(json_extract_string(el, '$.voted_up') AS BOOLEAN) AS voted_up,
+         TRY_CAST(json_extract_string(el, '$.author.playtime_at_review') AS BIGINT) AS playtime_at_review_minutes,
+         CASE WHEN json_type(el, '$.votes_up') IS NULL THEN 0
+              ELSE TRY_CAST(json_extract_string(el, '$.votes_up') AS BIGINT) END AS votes_up,
+         CASE WHEN NOT ts_unknown AND ts_in_range
+              THEN make_timestamp(CAST(round(ts_n * 1000000) AS BIGINT)) END AS timestamp_created
+  FROM typed_ids
+), parsed AS (
+  SELECT run_id, appid, page_no, pos, review_id, review_text, language, voted_up,
+         playtime_at_review_minutes, votes_up, timestamp_created
+  FROM parsed_all WHERE reason IS NULL
+), meta AS (
+  SELECT c.run_id, c.appid, c.page_no, c.fetched, c.attempt, c.n_elements, c.cursor,
+         CAST(coalesce(v.n_valid, 0) AS INTEGER) AS n_valid, r.num_reviews, r.page_size
+  FROM chosen c
+  JOIN fetch_runs r ON c.run_id = r.run_id
+  LEFT JOIN (SELECT run_id, appid, page_no, COUNT(*) AS n_valid FROM parsed GROUP BY 1, 2, 3) v
+    ON c.run_id = v.run_id AND c.appid = v.appid AND c.page_no = v.page_no
+  WHERE c.page_no >= 0
+), walked AS (
+  SELECT *,
+         coalesce(sum(CASE WHEN fetched AND n_elements >= page_size AND cursor IS NOT NULL AND cursor <> '' THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY run_id, appid ORDER BY page_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS full_before,
+         coalesce(sum(n_valid) OVER (PARTITION BY run_id, appid ORDER BY page_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS valid_before
+  FROM meta
+), chain AS (
+  SELECT run_id, appid, page_no, attempt, n_elements, n_valid FROM walked
+  WHERE fetched AND n_elements >= 1 AND full_before = page_no AND valid_before < num_reviews
+), kept AS (
+  SELECT p.* FROM parsed p SEMI JOIN chain c ON p.run_id = c.run_id AND p.appid = c.appid AND p.page_no = c.page_no
+), checked AS (
+  SELECT k.*, r.started_at,
+         list_filter([CASE WHEN length(k.language) > 20 THEN 'language_too_long' END,
+                      CASE WHEN k.appid IS NOT NULL AND k.appid NOT IN (SELECT appid FROM games) THEN 'orphan_appid' END,
+                      CASE WHEN k.playtime_at_review_minutes NOT BETWEEN -2147483648 AND 2147483647 THEN 'playtime_out_of_range' END,
+                      CASE WHEN k.votes_up NOT BETWEEN -2147483648 AND 2147483647 THEN 'votes_out_of_range' END],
+                     lambda x: x IS NOT NULL) AS reasons
+  FROM kept k JOIN fetch_runs r ON k.run_id = r.run_id
+), status AS (
+  SELECT b.run_id, b.appid, CAST(count(c.run_id) AS BIGINT) AS rows,
+         coalesce(bool_or(len(c.reasons) > 0), false) AS failed,
+         list_sort(list_distinct(flatten(coalesce(list(c.reasons) FILTER (WHERE c.run_id IS NOT NULL), [])))) AS reasons
+  FROM (SELECT DISTINCT run_id, appid FROM chain) b
+  LEFT JOIN checked c ON b.run_id = c.run_id AND b.appid = c.appid
+  GROUP BY b.run_id, b.appid
+), good AS (
+  SELECT c.* FROM checked c ANTI JOIN (SELECT run_id, appid FROM status WHERE failed) f
+    ON c.run_id = f.run_id AND c.appid = f.appid
+), firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY started_at, run_id, appid, page_no, pos) AS k FROM good
+  ) WHERE k = 1
+), new_rows AS (
+  SELECT * FROM firsts WHERE review_id NOT IN (SELECT review_id FROM reviews)
+), batch_counts AS (
+  SELECT p.run_id, p.appid,
+         CAST(coalesce(f.fetched, 0) AS BIGINT) AS fetched,
+         CAST(coalesce(i.inserted, 0) AS BIGINT) AS inserted,
+         coalesce(s.failed, false) AS failed
+  FROM (SELECT DISTINCT run_id, appid FROM review_pages) p
+  LEFT JOIN (SELECT run_id, appid, COUNT(*) AS fetched FROM checked GROUP BY 1, 2) f
+    ON p.run_id = f.run_id AND p.appid = f.appid
+  LEFT JOIN (SELECT run_id, appid, COUNT(*) AS inserted FROM new_rows GROUP BY 1, 2) i
+    ON p.run_id = i.run_id AND p.appid = i.appid
+  LEFT JOIN status s ON p.run_id = s.run_id AND p.appid = s.appid
+)
+"""
+
+SCAN_PAGES_SQL = LANDING_STEPS_SQL + """
+SELECT run_id, appid, page_no, attempt, status, ok, n_elements, cursor FROM scan
+"""
+RESOLVE_ATTEMPTS_SQL = LANDING_STEPS_SQL + """
+SELECT run_id, appid, page_no, fetched, attempt, body FROM chosen
+"""
+PAGE_CHAIN_SQL = LANDING_STEPS_SQL + """
+SELECT * FROM chain
+"""
+PARSE_REVIEWS_SQL = LANDING_STEPS_SQL + """
+SELECT * FROM parsed
+"""
+REJECTED_REVIEWS_SQL = LANDING_STEPS_SQL + """
+SELECT run_id, appid, page_no, pos, review_ref, reason FROM parsed_all WHERE reason IS NOT NULL
+"""
+FILTER_LANGUAGE_SQL = LANDING_STEPS_SQL + """
+SELECT run_id, appid, page_no, pos, review_id, language FROM parsed WHERE language = 'english'
+"""
