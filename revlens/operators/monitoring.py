@@ -59,12 +59,12 @@ def edited_reviews(kept: DataFrame, stored: DataFrame) -> DataFrame:
     ``review_id, landed_text, stored_text, times``.
 
     Only the stored rows whose ids were landed take part in the join: the
-    store is first semi-joined with the distinct landed ids, a join that
-    adaptive execution turns into a broadcast when the measured id set is
-    small."""
+    distinct landed ids (from the materialised landing, so counting them is
+    cheap) are broadcast after a size check and the store is only scanned;
+    above the limit the semi-join shuffles instead."""
     ids = kept.select("review_id").distinct()
     stored_hit = stored.select("review_id", F.col("review_text").alias("stored_text")).join(
-        ids, "review_id", "left_semi"
+        checked_broadcast(ids), "review_id", "left_semi"
     )
     rows = kept.select("review_id", F.col("review_text").alias("landed_text")).join(stored_hit, "review_id", "inner")
     changed = rows.where(~F.col("landed_text").eqNullSafe(F.col("stored_text")))

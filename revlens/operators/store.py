@@ -240,10 +240,11 @@ def stored_keys_among(
     return stored.select(key).join(distinct_keys, key, "left_semi").distinct()
 
 
-def new_reviews(kept: DataFrame, stored: DataFrame) -> DataFrame:
+def new_reviews(kept: DataFrame, stored: DataFrame, materialized: bool = True) -> DataFrame:
     """Rows of ``kept`` whose ``review_id`` the store does not hold; repeats
-    of a new id inside the landing all stay."""
-    return kept.join(stored_keys_among(stored, kept), "review_id", "left_anti")
+    of a new id inside the landing all stay.  ``kept`` comes from a
+    materialised landing by default, so its keys are cheap to count."""
+    return kept.join(stored_keys_among(stored, kept, materialized=materialized), "review_id", "left_anti")
 
 
 ARRIVAL_ORDER = ["started_at", "run_id", "appid", "page_no", "pos"]
@@ -317,11 +318,17 @@ def game_catalog_changes(game_updates: DataFrame, games: DataFrame) -> DataFrame
 def clustered_layout(reviews: DataFrame) -> DataFrame:
     """Reviews with their ``month`` (first day of the creation month),
     range-partitioned by month and game and sorted by month, game and label
-    inside each partition, ready to be written partitioned by month."""
+    inside each partition, ready to be written partitioned by month.
+
+    The review id is the last range key: one game holds a large share of
+    the reviews, and without it all of that game's rows of a month would
+    fall into one range, written by one task.  With it, a hot (month, game)
+    is cut into several consecutive ranges, each still sorted by game and
+    label."""
     month = F.trunc(F.to_date("timestamp_created"), "month")
     with_month = reviews.withColumn("month", month)
     n = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return with_month.repartitionByRange(n, "month", "appid").sortWithinPartitions(
+    return with_month.repartitionByRange(n, "month", "appid", "review_id").sortWithinPartitions(
         "month", "appid", "sentiment_label"
     )
 

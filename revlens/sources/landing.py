@@ -366,8 +366,13 @@ class Landing:
         self.chain = walk_chains(self.meta, runs)
 
     def kept_parsed(self) -> DataFrame:
-        """Parsed rows of the pages the cursor walk kept."""
-        return self.parsed.join(self.chain.select(*PAGE_KEY), PAGE_KEY, "left_semi")
+        """Parsed rows of the pages the cursor walk kept.
+
+        The kept page keys (one row per page, derived from the materialised
+        table, so counting them is cheap) are broadcast after a size check,
+        so the parsed rows are filtered where they lie instead of being
+        shuffled to meet the chain."""
+        return self.parsed.join(checked_broadcast(self.chain.select(*PAGE_KEY)), PAGE_KEY, "left_semi")
 
 
 # The landing steps as one SQL statement (DuckDB dialect, JSON functions,
