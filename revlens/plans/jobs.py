@@ -21,7 +21,7 @@ from revlens.operators import learn, monitoring, reports, sentiment
 from revlens.operators import store as store_ops
 from revlens.plans import daily
 from revlens.plans.dashboard import refresh_dashboard
-from revlens.session import fresh_dir, materialize
+from revlens.session import fresh_dir
 from revlens.sources import landing as landing_ops
 from revlens.sources.tables import Tables
 
@@ -117,7 +117,8 @@ def insert_games(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     st = _store(spark, t, "store")
     st.init_tables()
-    st.append("games", materialize(store_ops.new_games(t.game_updates, st.games())), "games-update")
+    load_id = "games-update"
+    st.append("games", store_ops.new_games(t.game_updates, st.games(exclude_load=load_id)), load_id)
     return st.games()
 
 

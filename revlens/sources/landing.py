@@ -351,6 +351,7 @@ class Landing:
     def __init__(self, pages: DataFrame, runs: DataFrame, materialize: bool = True):
         self.pages = pages
         self.runs = runs
+        self.materialized = materialize
         self.chosen = resolve_attempts(pages, runs)
         rows = page_rows(self.chosen.select(*PAGE_KEY, "doc", *PAGE_META_COLUMNS))
         if materialize:
