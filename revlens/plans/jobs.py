@@ -131,8 +131,14 @@ def insert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_load(spark: SparkSession, data_dir: str, load_time: datetime | None = None) -> DataFrame:
-    """The whole daily job; returns the store's reviews after it."""
+    """The whole daily job; returns the store's reviews after it.
+
+    ``load_time`` (the ``ingested_at`` of the new rows) defaults to the
+    landing time of the latest landed response, so a rerun of the same
+    landing stamps the same time."""
     t = _t(spark, data_dir)
+    if load_time is None:
+        load_time = t.review_pages.agg(F.max("fetched_at")).first()[0]
     st = _store(spark, t, "store")
     daily.run_load(st, _landing(t), t.lexicon, load_time=load_time, game_updates=t.game_updates)
     return st.reviews()

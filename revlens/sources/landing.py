@@ -385,7 +385,9 @@ class Landing:
 # (firsts), the rows a load adds (new_rows) and per-batch counts
 # (batch_counts).  The statements below select from it.
 LANDING_STEPS_SQL = r"""
-WITH pages AS (
+WITH known_games AS (
+  SELECT appid FROM games
+), pages AS (
   SELECT DISTINCT run_id, appid, page_no, attempt, status, body, fetched_at FROM review_pages
 ), cls AS (
   SELECT *, coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
@@ -472,7 +474,7 @@ WITH pages AS (
 ), checked AS (
   SELECT k.*, r.started_at,
          list_filter([CASE WHEN length(k.language) > 20 THEN 'language_too_long' END,
-                      CASE WHEN k.appid IS NOT NULL AND k.appid NOT IN (SELECT appid FROM games) THEN 'orphan_appid' END,
+                      CASE WHEN k.appid IS NOT NULL AND k.appid NOT IN (SELECT appid FROM known_games) THEN 'orphan_appid' END,
                       CASE WHEN k.playtime_at_review_minutes NOT BETWEEN -2147483648 AND 2147483647 THEN 'playtime_out_of_range' END,
                       CASE WHEN k.votes_up NOT BETWEEN -2147483648 AND 2147483647 THEN 'votes_out_of_range' END],
                      lambda x: x IS NOT NULL) AS reasons
