@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.text import is_blank, tokens
+from revlens.operators.sentiment import TOKENS_SQL_BODY as _TOKENS_SQL_BODY
 
 # Reviews whose id is divisible by HOLDOUT_MOD are held out of training so
 # that the model's quality can be measured on reviews it never saw.
@@ -74,3 +75,24 @@ def vote_classifier(
     ).fit(train)
     scored = model.transform(featured)
     return scored.select("review_id", vector_to_array("probability")[1].alias("p_up"))
+
+
+# Smoothed log odds of each word between up- and down-voted reviews, over the
+# scorer's tokens (counted once per review), for at least 20 reviews.
+LEXICON_FROM_VOTES_SQL = (
+    "WITH " + _TOKENS_SQL_BODY + """, voted AS (
+  SELECT s.review_id, r.voted_up FROM src s JOIN reviews r ON s.review_id = r.review_id
+  WHERE NOT s.blank AND r.voted_up IS NOT NULL
+), totals AS (
+  SELECT COUNT(*) FILTER (WHERE voted_up) AS u, COUNT(*) FILTER (WHERE NOT voted_up) AS d FROM voted
+), words AS (
+  SELECT DISTINCT t.review_id, lower(t.tok) AS token, v.voted_up
+  FROM stripped t JOIN voted v ON t.review_id = v.review_id
+)
+SELECT token, COUNT(*) FILTER (WHERE voted_up) AS up, COUNT(*) FILTER (WHERE NOT voted_up) AS down,
+       ln((COUNT(*) FILTER (WHERE voted_up) + 1) / (max(u) + 1))
+         - ln((COUNT(*) FILTER (WHERE NOT voted_up) + 1) / (max(d) + 1)) AS log_odds
+FROM words, totals
+GROUP BY token HAVING COUNT(*) >= 20
+"""
+)

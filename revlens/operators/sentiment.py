@@ -316,6 +316,9 @@ _TOKENS_SQL = r"""WITH src AS (
   WINDOW w AS (PARTITION BY review_id ORDER BY pos)
 )"""
 
+# The token steps without their leading WITH, for statements that add steps.
+TOKENS_SQL_BODY = _TOKENS_SQL.replace("WS", _SQL_WS).split("WITH ", 1)[1]
+
 TOKENIZE_SQL = (
     "WITH " + _TOKENS_SQL.replace("WS", _SQL_WS).split("WITH ", 1)[1]
     + "\nSELECT review_id, CAST(pos AS INTEGER) AS pos, tok AS token, lower(tok) AS lower FROM stripped"

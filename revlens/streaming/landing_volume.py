@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.labels import hour_start
 from revlens.schemas import REVIEW_PAGES
-from revlens.sources.landing import ATTEMPT_KEY, classify_attempts
+from revlens.sources.landing import ATTEMPT_KEY, LANDING_STEPS_SQL, classify_attempts
 
 
 def hourly_volume(classified: DataFrame) -> DataFrame:
@@ -46,3 +46,12 @@ def run_landing_volume(spark: SparkSession, landing_path: str, out_dir: str) ->
     )
     query.awaitTermination()
     return spark.read.parquet(table)
+
+
+# The final hourly table over the whole landing, as SQL.
+LANDING_VOLUME_HOURLY_SQL = LANDING_STEPS_SQL + """
+SELECT date_trunc('hour', fetched_at) AS hour, COUNT(*) AS requests,
+       COUNT(*) FILTER (WHERE NOT ok) AS failed,
+       CAST(coalesce(sum(n_elements) FILTER (WHERE ok), 0) AS BIGINT) AS elements
+FROM scan GROUP BY 1
+"""
