@@ -258,6 +258,47 @@ def score_drift(reviews: DataFrame, lexicon: DataFrame, rules: ScoringRules = DE
     )
 
 
+def _length_band(n: Column) -> Column:
+    return F.when(n <= 10, "1-10").when(n <= 50, "11-50").when(n <= 200, "51-200").otherwise("201+")
+
+
+def review_length_sentiment(reviews: DataFrame) -> DataFrame:
+    """Stored sentiment and up-vote share by review length in scorer tokens
+    (bands 1-10, 11-50, 51-200, 201+): ``band, reviews, avg_sentiment,
+    up_share``.  Blank reviews have no tokens and are left out."""
+    text = F.col("review_text")
+    rows = reviews.where(~is_blank(text)).select(
+        _length_band(F.size(tokens(text))).alias("band"), "sentiment_compound", "voted_up"
+    )
+    agg = rows.groupBy("band").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("sentiment_compound").alias("avg_sentiment"),
+        F.count_if(F.col("voted_up")).alias("_up"),
+        F.count("voted_up").alias("_voted"),
+    )
+    return agg.select("band", "reviews", "avg_sentiment", F.try_divide(F.col("_up"), F.col("_voted")).alias("up_share"))
+
+
+def lexicon_coverage(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per game and stored language: scorer tokens of non-blank reviews,
+    how many of them the lexicon knows, and that share.  Shows where the
+    scorer sees little of the text (other languages, slang, misspellings).
+
+    Tokens are joined to the size-checked broadcast lexicon where they are
+    produced, and the counts combine partially before the shuffle, so a
+    game with a large share of the reviews costs one row per partition."""
+    text = F.col("review_text")
+    toks = reviews.where(~is_blank(text)).select(
+        "appid", "language", F.explode(F.transform(tokens(text), F.lower)).alias("lower")
+    )
+    lex = checked_broadcast(lexicon.select(F.col("token").alias("lower"), F.lit(True).alias("_known")))
+    agg = toks.join(lex, "lower", "left").groupBy("appid", "language").agg(
+        F.count(F.lit(1)).alias("tokens"),
+        F.count("_known").alias("known"),
+    )
+    return agg.withColumn("share", F.col("known") / F.col("tokens"))
+
+
 def blank_text(reviews: DataFrame) -> DataFrame:
     """``review_id, blank``: whether the text is null, empty or white space."""
     return reviews.select("review_id", is_blank(F.col("review_text")).alias("blank"))
@@ -397,3 +438,24 @@ SELECT review_id, sentiment_compound,
          AS matches_stored
 FROM reviews
 """
+
+REVIEW_LENGTH_SENTIMENT_SQL = (
+    "WITH " + TOKENS_SQL_BODY + """, lengths AS (
+  SELECT review_id, COUNT(*) AS n FROM stripped GROUP BY review_id
+)
+SELECT CASE WHEN l.n <= 10 THEN '1-10' WHEN l.n <= 50 THEN '11-50' WHEN l.n <= 200 THEN '51-200' ELSE '201+' END AS band,
+       COUNT(*) AS reviews, AVG(r.sentiment_compound) AS avg_sentiment,
+       CASE WHEN COUNT(r.voted_up) > 0 THEN COUNT(*) FILTER (WHERE r.voted_up) / COUNT(r.voted_up) END AS up_share
+FROM lengths l JOIN reviews r ON l.review_id = r.review_id
+GROUP BY 1
+"""
+)
+
+LEXICON_COVERAGE_SQL = (
+    "WITH " + TOKENS_SQL_BODY + """
+SELECT r.appid, r.language, COUNT(*) AS tokens, COUNT(l.token) AS known, COUNT(l.token) / COUNT(*) AS share
+FROM stripped t JOIN reviews r ON t.review_id = r.review_id
+LEFT JOIN lexicon l ON lower(t.tok) = l.token
+GROUP BY 1, 2
+"""
+)

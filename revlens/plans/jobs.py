@@ -213,6 +213,15 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.score_drift(t.reviews, t.lexicon)
 
 
+def review_length_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.review_length_sentiment(_t(spark, data_dir).reviews)
+
+
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return sentiment.lexicon_coverage(t.reviews, t.lexicon)
+
+
 def lexicon_from_votes(spark: SparkSession, data_dir: str, min_reviews: int = 20) -> DataFrame:
     return learn.lexicon_from_votes(_t(spark, data_dir).reviews, min_reviews)
 

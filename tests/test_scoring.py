@@ -93,6 +93,8 @@ SQL_CASES = {
     "blank_text": (jobs.blank_text, sentiment.BLANK_TEXT_SQL),
     "scoring_counts": (jobs.scoring_counts, sentiment.SCORING_COUNTS_SQL),
     "sentiment_label": (jobs.sentiment_label, sentiment.SENTIMENT_LABEL_SQL),
+    "review_length_sentiment": (jobs.review_length_sentiment, sentiment.REVIEW_LENGTH_SENTIMENT_SQL),
+    "lexicon_coverage": (jobs.lexicon_coverage, sentiment.LEXICON_COVERAGE_SQL),
 }
 
 
