@@ -343,10 +343,10 @@ class Landing:
 
     The landing is shuffled by page once, each page's chosen response is
     parsed once into :func:`page_rows`, and that table is checkpointed in
-    the session's shared folder (``materialize``).  The checkpoint keeps the
-    page partitioning, so the per-page counts need no further exchange, and
-    it cuts the lineage back to the bodies: a lost executor re-reads the
-    checkpoint instead of re-parsing the landing."""
+    the session's shared folder (``materialize``).  The checkpoint cuts the
+    lineage back to the bodies: a lost executor re-reads the checkpoint
+    instead of re-parsing the landing, and every later step (page counts,
+    cursor walk, kept rows, rejections) reads only the checkpoint."""
 
     def __init__(self, pages: DataFrame, runs: DataFrame, materialize: bool = True):
         self.pages = pages
