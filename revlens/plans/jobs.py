@@ -61,10 +61,14 @@ def _names(t: Tables, names: Sequence[str] | None) -> list[str]:
 
 # -- ingest ---------------------------------------------------------------------
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct landed attempt, classified as a good response (status 200 and a JSON
+    object body) or a failure, with its element count and cursor."""
     return landing_ops.scan_pages(_t(spark, data_dir).review_pages)
 
 
 def resolve_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested page, the first good response among the attempts the run allowed
+    (three when the run is unknown)."""
     t = _t(spark, data_dir)
     return landing_ops.resolve_attempts(t.review_pages, t.fetch_runs).select(
         "run_id", "appid", "page_no", "fetched", "attempt", "body"
@@ -72,14 +76,20 @@ def resolve_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages each run's cursor walk consumed per game: full pages with a cursor in an
+    unbroken run, until the requested number of reviews is reached."""
     return _landing(_t(spark, data_dir)).chain
 
 
 def explode_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per element of each chosen page's reviews array, with its position and its
+    JSON text."""
     return landing_ops.explode_reviews(_landing(_t(spark, data_dir)).chosen)
 
 
 def parse_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid review element of the chosen pages as typed review columns; absent keys
+    and JSON nulls are told apart."""
     return _landing(_t(spark, data_dir)).parsed
 
 
@@ -92,6 +102,7 @@ def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_language(spark: SparkSession, data_dir: str, language: str = "english") -> DataFrame:
+    """Parsed reviews of one requested language, for landings that mix languages."""
     parsed = _landing(_t(spark, data_dir)).parsed
     return landing_ops.filter_language(parsed, language).select(
         "run_id", "appid", "page_no", "pos", "review_id", "language"
@@ -145,22 +156,28 @@ def daily_load(spark: SparkSession, data_dir: str, load_time: datetime | None =
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed review rows and submitted game rows that break the store's declared column
+    limits, with all their reasons."""
     t = _t(spark, data_dir)
     return store_ops.constraint_violations(_landing(t).parsed, t.game_updates)
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed reviews whose game is not in games, which the foreign key refuses."""
     t = _t(spark, data_dir)
     return store_ops.orphan_reviews(_landing(t).parsed, t.games)
 
 
 def new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed reviews of kept pages whose id the store does not hold yet."""
     t = _t(spark, data_dir)
     kept = _landing(t).kept_parsed()
     return store_ops.new_reviews(kept, t.reviews).select("run_id", "appid", "page_no", "pos", "review_id")
 
 
 def dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per landed review id: the first arrival by run start, run, game, page and
+    position, with its number of copies."""
     t = _t(spark, data_dir)
     kept = _landing(t).kept_parsed().join(t.fetch_runs.select("run_id", "started_at"), "run_id")
     return store_ops.dedup_first_wins(kept)
@@ -176,6 +193,7 @@ def batch_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store rewritten partitioned by month and clustered by game and label, read back."""
     t = _t(spark, data_dir)
     back = store_ops.clustered_write(t.reviews, fresh_dir(spark, "reviews_by_month"))
     return back.select("review_id", "appid", "timestamp_created", "sentiment_label", "month")
@@ -183,65 +201,85 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- scoring --------------------------------------------------------------------------
 def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fresh compound score and label for every stored review, from its text and the
+    lexicon."""
     t = _t(spark, data_dir)
     return sentiment.score_reviews(t.reviews, t.lexicon)
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorer's tokens of every non-blank review with their positions."""
     return sentiment.tokenize(_t(spark, data_dir).reviews)
 
 
 def lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of every review that are lexicon words, with their valences."""
     t = _t(spark, data_dir)
     return sentiment.lexicon_hits(t.reviews, t.lexicon)
 
 
 def blank_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each review's text is null, empty or white space only; such reviews are kept
+    but not scored."""
     return sentiment.blank_text(_t(spark, data_dir).reviews)
 
 
 def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label recomputed from each stored score and whether it equals the stored label."""
     return sentiment.label_check(_t(spark, data_dir).reviews)
 
 
 def scoring_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game: reviews the scorer scores and reviews it skips as blank."""
     return sentiment.scoring_counts(_t(spark, data_dir).reviews)
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game: how stored labels would move under a fresh scoring with the given lexicon."""
     t = _t(spark, data_dir)
     return sentiment.score_drift(t.reviews, t.lexicon)
 
 
 def review_length_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sentiment and up-vote share by review length in scorer tokens."""
     return sentiment.review_length_sentiment(_t(spark, data_dir).reviews)
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game and language: scorer tokens and the share of them the lexicon knows."""
     t = _t(spark, data_dir)
     return sentiment.lexicon_coverage(t.reviews, t.lexicon)
 
 
 def lexicon_from_votes(spark: SparkSession, data_dir: str, min_reviews: int = 20) -> DataFrame:
+    """A valence per word learned from how often it occurs in up-voted against down-voted
+    reviews."""
     return learn.lexicon_from_votes(_t(spark, data_dir).reviews, min_reviews)
 
 
 def vote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of an up-vote for every review with text, from a model trained on
+    the reviewers' votes."""
     return learn.vote_classifier(_t(spark, data_dir).reviews)
 
 
 # -- load accounting -------------------------------------------------------------------
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and game in the landing: reviews fetched, inserted and skipped, and whether
+    the batch failed."""
     t = _t(spark, data_dir)
     return daily.LoadPlan(_landing(t), t.games, t.reviews).load_counts()
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: reviews fetched and inserted, games processed and games failed."""
     t = _t(spark, data_dir)
     return daily.run_summary(daily.LoadPlan(_landing(t), t.games, t.reviews).load_counts())
 
 
 def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run adds when runs are loaded one after another in start order, and the
+    store size after it."""
     t = _t(spark, data_dir)
     plan = daily.LoadPlan(_landing(t), t.games, t.reviews)
     return daily.replay_runs(plan, t.fetch_runs, t.reviews)
@@ -249,80 +287,99 @@ def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reports ------------------------------------------------------------------------------
 def list_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored games by id."""
     return reports.list_games(_t(spark, data_dir).games)
 
 
 def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game name: reviews, mean score to three decimals and label counts, best mean
+    first."""
     t = _t(spark, data_dir)
     return reports.game_summary(t.reviews, t.games)
 
 
 def vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews counted by the reviewer's vote and the text's label."""
     return reports.vote_agreement(_t(spark, data_dir).reviews)
 
 
 def sample_reviews(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """``n`` random reviews (repeatable for a seed) with game, a 70-character preview,
+    score and label."""
     t = _t(spark, data_dir)
     return reports.sample_reviews(t.reviews, t.games, n=n, seed=seed)
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline numbers over all reviews."""
     return reports.kpi_cards(_t(spark, data_dir).reviews)
 
 
 def monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score per game and calendar month, for the trend line."""
     t = _t(spark, data_dir)
     return reports.monthly_sentiment(t.reviews, t.games)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per game and label, for the stacked column chart."""
     t = _t(spark, data_dir)
     return reports.label_distribution(t.reviews, t.games)
 
 
 def upvote_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game and label: up-voted reviews, for the matrix visual."""
     t = _t(spark, data_dir)
     return reports.upvote_matrix(t.reviews, t.games)
 
 
 def positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all reviews labelled positive."""
     return reports.positive_rate(_t(spark, data_dir).reviews)
 
 
 def playtime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of playtime at review with score, per game and overall."""
     t = _t(spark, data_dir)
     return reports.playtime_correlation(t.reviews, t.games)
 
 
 def agreement_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the label agrees with the vote, by strength of the score."""
     return reports.agreement_by_band(_t(spark, data_dir).reviews)
 
 
 def genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games, reviews and mean score per genre."""
     t = _t(spark, data_dir)
     return reports.genre_summary(t.reviews, t.games)
 
 
 def recent_reviews(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The newest ``n`` reviews per game."""
     return reports.recent_reviews(_t(spark, data_dir).reviews, n)
 
 
 def extreme_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games with the highest and the lowest mean score."""
     t = _t(spark, data_dir)
     return reports.extreme_games(t.reviews, t.games)
 
 
 def reviews_with_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with their game's name and genre."""
     t = _t(spark, data_dir)
     return reports.reviews_with_game(t.reviews, t.games)
 
 
 def playtime_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One point per review with playtime and score, by game."""
     t = _t(spark, data_dir)
     return reports.playtime_scatter(t.reviews, t.games)
 
 
 def slice_games(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Reviews of the chosen game names (by default the three most reviewed games)."""
     t = _t(spark, data_dir)
     return reports.slice_games(t.reviews, t.games, _names(t, names))
 
@@ -330,6 +387,7 @@ def slice_games(spark: SparkSession, data_dir: str, names: Sequence[str] | None
 def slice_period(
     spark: SparkSession, data_dir: str, lo: datetime = DEFAULT_LO, hi: datetime = DEFAULT_HI
 ) -> DataFrame:
+    """Reviews created in ``[lo, hi)``."""
     return reports.slice_period(_t(spark, data_dir).reviews, lo, hi)
 
 
@@ -340,6 +398,7 @@ def sliced_monthly_sentiment(
     lo: datetime = DEFAULT_LO,
     hi: datetime = DEFAULT_HI,
 ) -> DataFrame:
+    """The monthly trend under both slicers: chosen games within a period."""
     t = _t(spark, data_dir)
     return reports.sliced_monthly_sentiment(t.reviews, t.games, _names(t, names), lo, hi)
 
@@ -347,37 +406,45 @@ def sliced_monthly_sentiment(
 def genre_period_kpis(
     spark: SparkSession, data_dir: str, lo: datetime = DEFAULT_LO, hi: datetime = DEFAULT_HI
 ) -> DataFrame:
+    """The headline numbers per genre for one period."""
     t = _t(spark, data_dir)
     return reports.genre_period_kpis(t.reviews, t.games, lo, hi)
 
 
 def top_helpful_reviews(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most up-voted reviews per game."""
     return reports.top_helpful_reviews(_t(spark, data_dir).reviews, k)
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per game and stored language, with the language's share of the game."""
     return reports.language_mix(_t(spark, data_dir).reviews)
 
 
 def playtime_band_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score and up-vote share by playtime band."""
     return reports.playtime_band_sentiment(_t(spark, data_dir).reviews)
 
 
 def daily_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews written per game and day, with the positive ones."""
     return reports.daily_review_volume(_t(spark, data_dir).reviews)
 
 
 def game_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game: how often the label agrees with the vote."""
     t = _t(spark, data_dir)
     return reports.game_agreement(t.reviews, t.games)
 
 
 def monthly_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each label per game and month."""
     t = _t(spark, data_dir)
     return reports.monthly_label_share(t.reviews, t.games)
 
 
 def review_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from writing to loading per game and month of load."""
     return reports.review_lag(_t(spark, data_dir).reviews)
 
 
@@ -396,39 +463,48 @@ def dashboard_refresh(
 
 # -- monitoring -----------------------------------------------------------------------------
 def edited_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed reviews already stored whose text now differs; the store keeps the old text."""
     t = _t(spark, data_dir)
     return monitoring.edited_reviews(_landing(t).kept_parsed(), t.reviews)
 
 
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews landed more than once across pages and runs."""
     t = _t(spark, data_dir)
     return monitoring.duplicate_landings(_landing(t).parsed, t.fetch_runs)
 
 
 def late_pages(spark: SparkSession, data_dir: str, max_delay: timedelta = timedelta(days=1)) -> DataFrame:
+    """Landed responses that arrived more than ``max_delay`` after their run started."""
     t = _t(spark, data_dir)
     return monitoring.late_pages(t.review_pages, t.fetch_runs, max_delay)
 
 
 def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed requests per run by kind (transport, HTTP status, bad body)."""
     return monitoring.failed_requests(_t(spark, data_dir).review_pages)
 
 
 def game_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted game rows that differ from the stored game; the insert-only load ignores
+    them."""
     t = _t(spark, data_dir)
     return store_ops.game_catalog_changes(t.game_updates, t.games)
 
 
 # -- approximate ----------------------------------------------------------------------------------
 def approx_playtime_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of playtime per game."""
     return approx_ops.playtime_percentiles(_t(spark, data_dir).reviews)
 
 
 def approx_score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of the stored score per game."""
     return approx_ops.score_quartiles(_t(spark, data_dir).reviews)
 
 
 def approx_distinct_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct review ids landed per run and game."""
     return approx_ops.distinct_landed(_landing(_t(spark, data_dir)).parsed)
 
 
@@ -440,6 +516,8 @@ def _landing_glob(data_dir: str) -> str:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load as a stream over the landing folder, resumable from its checkpoint; returns
+    the store."""
     from revlens.streaming.incremental import run_incremental_load
 
     t = _t(spark, data_dir)
@@ -449,6 +527,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-game counts of the rows the streaming load stored, by label."""
     from revlens.streaming.incremental import run_incremental_load
 
     t = _t(spark, data_dir)
@@ -458,6 +537,7 @@ def streaming_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-run load summary the streaming load appended, added up per run."""
     from revlens.streaming.incremental import run_incremental_load
 
     t = _t(spark, data_dir)
@@ -467,6 +547,7 @@ def streaming_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed requests, failures and review elements per hour of landing time, as a stream."""
     from revlens.streaming.landing_volume import run_landing_volume
 
     return run_landing_volume(spark, _landing_glob(data_dir), fresh_dir(spark, "volume"))
