@@ -364,7 +364,13 @@ class Landing:
             *[F.first(c).alias(c) for c in PAGE_META_COLUMNS],
             F.count_if(F.col("pos").isNotNull() & F.col("reason").isNull()).cast("int").alias("n_valid"),
         )
-        self.chain = walk_chains(self.meta, runs)
+        chain = walk_chains(self.meta, runs)
+        if materialize:
+            # One small row per kept page; every later step reads it, so it
+            # is computed once instead of once per action.
+            chain = materialize_df(chain)
+        self.chain = chain
+        self._kept: DataFrame | None = None
 
     def kept_parsed(self) -> DataFrame:
         """Parsed rows of the pages the cursor walk kept.
@@ -372,8 +378,11 @@ class Landing:
         The kept page keys (one row per page, derived from the materialised
         table, so counting them is cheap) are broadcast after a size check,
         so the parsed rows are filtered where they lie instead of being
-        shuffled to meet the chain."""
-        return self.parsed.join(checked_broadcast(self.chain.select(*PAGE_KEY)), PAGE_KEY, "left_semi")
+        shuffled to meet the chain.  The decision is made once."""
+        if self._kept is None:
+            keys = checked_broadcast(self.chain.select(*PAGE_KEY))
+            self._kept = self.parsed.join(keys, PAGE_KEY, "left_semi")
+        return self._kept
 
 
 # The landing steps as one SQL statement (DuckDB dialect, JSON functions,
