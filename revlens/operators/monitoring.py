@@ -73,7 +73,7 @@ def edited_reviews(kept: DataFrame, stored: DataFrame) -> DataFrame:
 
 LATE_PAGES_SQL = """
 SELECT DISTINCT p.run_id, p.appid, p.page_no, p.attempt,
-       CAST(date_diff('second', r.started_at, p.fetched_at) AS BIGINT) AS delay_seconds
+       CAST((epoch_us(p.fetched_at) - epoch_us(r.started_at)) // 1000000 AS BIGINT) AS delay_seconds
 FROM review_pages p JOIN fetch_runs r ON p.run_id = r.run_id
 WHERE p.fetched_at - r.started_at > INTERVAL 1 DAY
 """
