@@ -25,6 +25,13 @@ def score_units(score: Column) -> Column:
     return F.round(score * 10000).cast("long")
 
 
+def mean_score(score: Column) -> Column:
+    """Aggregate: mean of the non-null 4-decimal scores, from their exact sum
+    in ten-thousandths, so the value does not depend on the order in which
+    partitions add up; null when there is none."""
+    return F.try_divide(F.sum(score_units(score)), F.count(score)) / F.lit(10000.0)
+
+
 def rounded_mean_3(units_sum: Column, n: Column) -> Column:
     """Mean of scores given their sum in ten-thousandths and their count,
     rounded half away from zero to 3 decimals as ``decimal(10,3)``; null when

@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.labels import month_start, rounded_mean_3, score_units
+from revlens.functions.labels import mean_score, month_start, rounded_mean_3, score_units
 from revlens.functions.text import preview
 from revlens.schemas import LABELS
 from revlens.session import checked_broadcast
@@ -149,7 +149,7 @@ def _kpi_columns() -> list[Column]:
     minutes = F.avg("playtime_at_review_minutes")
     return [
         F.count("review_id").alias("total_reviews"),
-        F.avg("sentiment_compound").alias("avg_sentiment"),
+        mean_score(F.col("sentiment_compound")).alias("avg_sentiment"),
         minutes.alias("avg_playtime_minutes"),
         (minutes / 60.0).alias("avg_playtime_hours"),
         F.count_distinct("appid").alias("games_analyzed"),
@@ -158,7 +158,7 @@ def _kpi_columns() -> list[Column]:
 
 KPI_CARDS_SQL = """
 SELECT COUNT(review_id) AS total_reviews,
-       AVG(sentiment_compound) AS avg_sentiment,
+       SUM(CAST(round(sentiment_compound * 10000) AS BIGINT)) / COUNT(sentiment_compound) / 10000.0 AS avg_sentiment,
        AVG(playtime_at_review_minutes) AS avg_playtime_minutes,
        AVG(playtime_at_review_minutes) / 60.0 AS avg_playtime_hours,
        COUNT(DISTINCT appid) AS games_analyzed
@@ -173,13 +173,13 @@ def monthly_sentiment(reviews: DataFrame, games: DataFrame) -> DataFrame:
     )
     return joined.groupBy("game_name", month_start(F.col("timestamp_created")).alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.avg("sentiment_compound").alias("avg_sentiment"),
+        mean_score(F.col("sentiment_compound")).alias("avg_sentiment"),
     )
 
 
 MONTHLY_SENTIMENT_SQL = """
 SELECT g.game_name, CAST(date_trunc('month', r.timestamp_created) AS DATE) AS month,
-       COUNT(*) AS reviews, AVG(r.sentiment_compound) AS avg_sentiment
+       COUNT(*) AS reviews, SUM(CAST(round(r.sentiment_compound * 10000) AS BIGINT)) / COUNT(r.sentiment_compound) / 10000.0 AS avg_sentiment
 FROM reviews r JOIN games g ON r.appid = g.appid
 WHERE r.timestamp_created IS NOT NULL
 GROUP BY 1, 2
@@ -344,13 +344,13 @@ def genre_summary(reviews: DataFrame, games: DataFrame) -> DataFrame:
     return joined.groupBy("genre").agg(
         F.count_distinct("appid").alias("games"),
         F.count(F.lit(1)).alias("reviews"),
-        F.avg("sentiment_compound").alias("avg_sentiment"),
+        mean_score(F.col("sentiment_compound")).alias("avg_sentiment"),
     )
 
 
 GENRE_SUMMARY_SQL = """
 SELECT g.genre, COUNT(DISTINCT r.appid) AS games, COUNT(*) AS reviews,
-       AVG(r.sentiment_compound) AS avg_sentiment
+       SUM(CAST(round(r.sentiment_compound * 10000) AS BIGINT)) / COUNT(r.sentiment_compound) / 10000.0 AS avg_sentiment
 FROM reviews r JOIN games g ON r.appid = g.appid
 GROUP BY 1
 """
@@ -512,7 +512,7 @@ def playtime_band_sentiment(reviews: DataFrame) -> DataFrame:
     rows = reviews.where(F.col("playtime_at_review_minutes").isNotNull())
     agg = rows.groupBy(_playtime_band(F.col("playtime_at_review_minutes")).alias("band")).agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.avg("sentiment_compound").alias("avg_sentiment"),
+        mean_score(F.col("sentiment_compound")).alias("avg_sentiment"),
         F.count_if(F.col("voted_up")).alias("_up"),
         F.count("voted_up").alias("_voted"),
     )
@@ -523,7 +523,7 @@ PLAYTIME_BAND_SENTIMENT_SQL = """
 SELECT CASE WHEN playtime_at_review_minutes < 60 THEN '<1h'
             WHEN playtime_at_review_minutes < 600 THEN '1-10h'
             WHEN playtime_at_review_minutes < 6000 THEN '10-100h' ELSE '100h+' END AS band,
-       COUNT(*) AS reviews, AVG(sentiment_compound) AS avg_sentiment,
+       COUNT(*) AS reviews, SUM(CAST(round(sentiment_compound * 10000) AS BIGINT)) / COUNT(sentiment_compound) / 10000.0 AS avg_sentiment,
        CASE WHEN COUNT(voted_up) > 0
             THEN COUNT(*) FILTER (WHERE voted_up) / COUNT(voted_up) END AS up_share
 FROM reviews WHERE playtime_at_review_minutes IS NOT NULL
@@ -573,17 +573,21 @@ GROUP BY 1, 2, 3
 def review_lag(reviews: DataFrame) -> DataFrame:
     """Days from writing to loading per game and month of load."""
     rows = reviews.where(F.col("timestamp_created").isNotNull())
-    lag_days = F.expr("timestampdiff(MICROSECOND, timestamp_created, ingested_at)") / 86_400_000_000.0
+    lag_us = F.expr("timestampdiff(MICROSECOND, timestamp_created, ingested_at)")
+    day_us = F.lit(86_400_000_000.0)
+    # The microsecond lags are summed exactly (as a decimal) so the mean does
+    # not depend on summation order.
+    total = F.sum(lag_us.cast("decimal(38,0)")).cast("double")
     return rows.groupBy("appid", month_start(F.col("ingested_at")).alias("load_month")).agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.avg(lag_days).alias("avg_lag_days"),
-        F.max(lag_days).alias("max_lag_days"),
+        (total / F.count(F.lit(1)) / day_us).alias("avg_lag_days"),
+        (F.max(lag_us) / day_us).alias("max_lag_days"),
     )
 
 
 REVIEW_LAG_SQL = """
 SELECT appid, CAST(date_trunc('month', ingested_at) AS DATE) AS load_month, COUNT(*) AS reviews,
-       AVG(epoch_us(ingested_at) - epoch_us(timestamp_created)) / 86400000000.0 AS avg_lag_days,
+       CAST(SUM(epoch_us(ingested_at) - epoch_us(timestamp_created)) AS DOUBLE) / COUNT(*) / 86400000000.0 AS avg_lag_days,
        MAX(epoch_us(ingested_at) - epoch_us(timestamp_created)) / 86400000000.0 AS max_lag_days
 FROM reviews WHERE timestamp_created IS NOT NULL
 GROUP BY 1, 2
@@ -625,14 +629,14 @@ SLICE_GAMES_SQL = (
 
 SLICED_MONTHLY_SENTIMENT_SQL = """
 SELECT g.game_name, CAST(date_trunc('month', r.timestamp_created) AS DATE) AS month,
-       COUNT(*) AS reviews, AVG(r.sentiment_compound) AS avg_sentiment
+       COUNT(*) AS reviews, SUM(CAST(round(r.sentiment_compound * 10000) AS BIGINT)) / COUNT(r.sentiment_compound) / 10000.0 AS avg_sentiment
 FROM reviews r JOIN games g ON r.appid = g.appid
 WHERE g.game_name IN (""" + _DEFAULT_NAMES_SQL + ") AND " + _PERIOD_SQL.replace("timestamp_created", "r.timestamp_created") + """
 GROUP BY 1, 2
 """
 
 GENRE_PERIOD_KPIS_SQL = """
-SELECT g.genre, COUNT(r.review_id) AS total_reviews, AVG(r.sentiment_compound) AS avg_sentiment,
+SELECT g.genre, COUNT(r.review_id) AS total_reviews, SUM(CAST(round(r.sentiment_compound * 10000) AS BIGINT)) / COUNT(r.sentiment_compound) / 10000.0 AS avg_sentiment,
        AVG(r.playtime_at_review_minutes) AS avg_playtime_minutes,
        AVG(r.playtime_at_review_minutes) / 60.0 AS avg_playtime_hours,
        COUNT(DISTINCT r.appid) AS games_analyzed

@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.labels import LABEL_THRESHOLD, sentiment_label
+from revlens.functions.labels import LABEL_THRESHOLD, mean_score, sentiment_label
 from revlens.functions.text import is_all_caps, is_blank, tokens
 from revlens.session import checked_broadcast
 
@@ -272,7 +272,7 @@ def review_length_sentiment(reviews: DataFrame) -> DataFrame:
     )
     agg = rows.groupBy("band").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.avg("sentiment_compound").alias("avg_sentiment"),
+        mean_score(F.col("sentiment_compound")).alias("avg_sentiment"),
         F.count_if(F.col("voted_up")).alias("_up"),
         F.count("voted_up").alias("_voted"),
     )
@@ -444,7 +444,7 @@ REVIEW_LENGTH_SENTIMENT_SQL = (
   SELECT review_id, COUNT(*) AS n FROM stripped GROUP BY review_id
 )
 SELECT CASE WHEN l.n <= 10 THEN '1-10' WHEN l.n <= 50 THEN '11-50' WHEN l.n <= 200 THEN '51-200' ELSE '201+' END AS band,
-       COUNT(*) AS reviews, AVG(r.sentiment_compound) AS avg_sentiment,
+       COUNT(*) AS reviews, SUM(CAST(round(r.sentiment_compound * 10000) AS BIGINT)) / COUNT(r.sentiment_compound) / 10000.0 AS avg_sentiment,
        CASE WHEN COUNT(r.voted_up) > 0 THEN COUNT(*) FILTER (WHERE r.voted_up) / COUNT(r.voted_up) END AS up_share
 FROM lengths l JOIN reviews r ON l.review_id = r.review_id
 GROUP BY 1

@@ -31,9 +31,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return float(f"{f:.9g}")
-    if isinstance(v, int):
-        return float(v)
+        return f
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -43,13 +41,16 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row):
+    # Floats are rounded for ordering only, so that values equal up to
+    # summation-order noise sort to the same place; they are compared with
+    # a tolerance afterwards.
+    return tuple((x is None, repr(float(f"{x:.6g}")) if isinstance(x, float) else repr(x)) for x in row)
 
 
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
+    return sorted(out, key=_sort_key)
 
 
 def assert_same_rows(spark_rows, duck_rows, rel: float = 1e-9):
@@ -59,7 +60,7 @@ def assert_same_rows(spark_rows, duck_rows, rel: float = 1e-9):
     for ra, rb in zip(a, b):
         assert len(ra) == len(rb)
         for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, float):
+            if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool) and not isinstance(y, bool):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-12), (ra, rb)
             else:
                 assert x == y, (ra, rb)
