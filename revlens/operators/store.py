@@ -108,14 +108,15 @@ class ReviewStore:
 
     # -- writes -------------------------------------------------------------
     def append(self, table: str, rows: DataFrame, load_id: str) -> None:
-        """Add ``rows`` to ``table`` as the partition of load ``load_id``.
+        """Add ``rows`` to ``table`` in the partition of load ``load_id``.
 
-        Earlier loads are never touched.  Writing the same load again
-        replaces only that load's own folder, so a rerun after a failure
-        leaves each row once."""
+        Nothing stored is ever rewritten or removed.  A load computes its
+        rows against the whole table (its own partition included) and keeps
+        only keys the table lacks, so running the same load again appends
+        nothing; a write that failed before its commit left no files."""
         schema = GAMES if table == "games" else REVIEWS
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        out.write.mode("overwrite").parquet(self.partition_path(table, load_id))
+        out.write.mode("append").parquet(self.partition_path(table, load_id))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -128,10 +129,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_side_table(df: DataFrame, root: str, name: str, load_id: str) -> None:
     """Write a side output (quarantine, rejected elements, run summaries) of
-    one load as its own partition, replacing an earlier attempt of that load."""
-    df.withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("overwrite").parquet(
-        os.path.join(root, name, f"{LOAD_COLUMN}={load_id}")
-    )
+    one load as its own partition.  When an earlier attempt of the same load
+    already committed it, that record stays as it is."""
+    spark = df.sparkSession
+    path = os.path.join(root, name, f"{LOAD_COLUMN}={load_id}")
+    if path_exists(spark, path):
+        return
+    df.withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("errorifexists").parquet(path)
 
 
 # -- constraints ------------------------------------------------------------

@@ -49,7 +49,7 @@ def refresh_dashboard(
     try:
         for name, df in datasets.items():
             path = os.path.join(out_dir, name)
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("errorifexists").parquet(path)
             index.append((name, path, spark.read.parquet(path).count()))
     finally:
         sliced.unpersist()

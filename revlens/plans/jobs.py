@@ -129,7 +129,7 @@ def insert_games(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _store(spark, t, "store")
     st.init_tables()
     load_id = "games-update"
-    st.append("games", store_ops.new_games(t.game_updates, st.games(exclude_load=load_id)), load_id)
+    st.append("games", store_ops.new_games(t.game_updates, st.games()), load_id)
     return st.games()
 
 

@@ -5,14 +5,14 @@ schema).  Each micro-batch runs the daily load on its rows with the batch id
 as load id, so:
 
 * new rows go to the store's ``load=stream-<batch>`` partition; a batch that
-  is replayed after a stop rewrites only its own partition with the same
-  rows (it is computed against the store without that partition), so a
-  restart from the checkpoint never stores a review twice;
+  is replayed after a stop is computed against the whole store, including
+  what its earlier attempt committed, so a restart from the checkpoint never
+  stores a review twice and nothing stored is rewritten;
 * the stored table itself is the deduplication state: reviews of any age
   load, nothing is dropped for lateness and no watermark is needed;
 * per-game running counts are kept as one small versioned table per batch
-  (version k = version k-1 + the rows batch k stored), so replaying a batch
-  recomputes the same version instead of adding twice;
+  (version k = version k-1 + the rows batch k stored); a replayed batch
+  keeps the version its earlier attempt committed instead of adding twice;
 * each batch appends the run summaries of the runs it carried.
 
 Land each (run, game) chain inside one file (or deliver files in run order)
@@ -77,8 +77,11 @@ def _batch_counts(rows: DataFrame) -> DataFrame:
 
 def _update_counts(spark: SparkSession, store: ReviewStore, batch_id: int) -> None:
     """Write version ``batch_id`` of the running counts from the previous
-    version and the rows this batch stored."""
+    version and the rows this batch stored.  A version that an earlier
+    attempt of the batch already committed is kept as it is."""
     path = f"{store.root}/game_counts"
+    if path_exists(spark, f"{path}/version={batch_id}"):
+        return
     added = _batch_counts(store.load_rows("reviews", _load_id(batch_id)))
     if path_exists(spark, path):
         prior = spark.read.parquet(path).where(F.col("version") < batch_id)
@@ -86,7 +89,7 @@ def _update_counts(spark: SparkSession, store: ReviewStore, batch_id: int) -> No
         if last is not None:
             added = added.unionByName(prior.where(F.col("version") == last).drop("version"))
     total = added.groupBy("appid").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
-    total.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+    total.write.mode("errorifexists").parquet(f"{path}/version={batch_id}")
 
 
 def run_incremental_load(

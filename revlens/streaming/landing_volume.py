@@ -4,8 +4,8 @@ Exact copies of a landed row are dropped with streaming deduplication on
 the attempt key; no watermark is set, because late rows must be counted in
 their hour however late they land (the de-duplication state therefore keeps
 every attempt key; use the RocksDB state store for large landings).  The
-hourly aggregate is emitted in complete mode and each trigger replaces the
-output table, which holds one row per hour.
+hourly aggregate is emitted in complete mode and each trigger writes the
+output table as a new version; the latest version holds one row per hour.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.labels import hour_start
+from revlens.operators.store import path_exists
 from revlens.schemas import REVIEW_PAGES
 from revlens.sources.landing import ATTEMPT_KEY, LANDING_STEPS_SQL, classify_attempts
 
@@ -35,7 +36,11 @@ def run_landing_volume(spark: SparkSession, landing_path: str, out_dir: str) ->
     table = f"{out_dir}/table"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        # Each trigger writes the complete table as a new version; a version
+        # an earlier attempt of the trigger committed is kept.
+        path = f"{table}/version={batch_id}"
+        if not path_exists(spark, path):
+            batch.write.mode("errorifexists").parquet(path)
 
     query = (
         volume.writeStream.outputMode("complete")
@@ -45,7 +50,11 @@ def run_landing_volume(spark: SparkSession, landing_path: str, out_dir: str) ->
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table)
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], "hour timestamp_ntz, requests bigint, failed bigint, elements bigint")
+    versions = spark.read.parquet(table)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).drop("version")
 
 
 # The final hourly table over the whole landing, as SQL.
