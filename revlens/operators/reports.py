@@ -120,7 +120,8 @@ def sample_reviews(reviews: DataFrame, games: DataFrame, n: int = 5, seed: int =
 
     The random key is a hash of the seed and the review id, so the choice
     does not depend on partitioning; the top-``n`` runs as a per-partition
-    top-k followed by a merge of ``n`` rows per partition."""
+    top-k followed by a merge of ``n`` rows per partition.  It is meant for
+    small ``n`` (a preview): each task keeps a heap of ``n`` rows."""
     joined = reviews.select("review_id", "appid", "review_text", "sentiment_compound", "sentiment_label").join(
         _games(games, "game_name"), "appid", "inner"
     )
