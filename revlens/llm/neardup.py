@@ -10,7 +10,7 @@ Three things keep the lists' work in proportion.  Equal sets are one entry.  Val
 many documents keep (a common passage) are used last: two similar documents share
 most of their sketches, so they meet in a rare value too, unless they hold little else.
 And members of a list are first compared with its most typical one; only members
-that are not connected after that are compared with each other.
+that are not connected after that are compared with each other, by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
@@ -89,8 +89,23 @@ def _inverted_lists(classes: DataFrame) -> DataFrame:
     return lists.join(meeting.where("length > 1").select("value", (-F.col("centre.id")).alias("centre")), "value")
 
 
-def _similar_size(a: str, b: str) -> str:
-    return f"{a} >= {SIMILARITY} * {b} AND {b} >= {SIMILARITY} * {a}"
+def _pairs_by_rarest(sets: DataFrame) -> DataFrame:
+    """Every pair (a, b) of ``sets`` (id, n, shingles, component) that may reach the threshold and is
+    in two components.
+
+    Two sets at the threshold share so much of each that, with all shingles in one order, the first
+    few of both hold a shared one: a ninth of the smaller set and a fifth of the larger.  With the
+    rarest first, edited copies of one text meet only where they share an edit."""
+    percent = round(100 * SIMILARITY)
+    shingles = sets.select("id", "n", "component", F.explode("shingles").alias("value"))
+    times = shingles.groupBy("value").agg(F.count(F.lit(1)).alias("times"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("times", "value"))
+    of_larger, of_smaller = (f"n - ({x} * n + {y - 1}) div {y} + 1" for x, y in ((percent, 100), (2 * percent, 100 + percent)))
+    first = shingles.join(times, "value").withColumn("place", place).where(f"place <= {of_larger} AND times > 1")
+    first = store_table(first.select("id", "n", "component", "value", F.expr(f"place <= {of_smaller}").alias("early")), "rarest")
+    smaller, larger = first.where("early").alias("l"), first.alias("r")
+    alike = f"l.value = r.value AND l.component <> r.component AND (l.n < r.n OR l.n = r.n AND l.id < r.id) AND 100 * l.n >= {percent} * r.n"
+    return smaller.join(larger, F.expr(alike)).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -108,6 +123,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return beside(likely, "shingles").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
 
+def grouped(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of all ids that are linked, given the ``lists`` they meet in (value, id,
+    and the list's ``centre``) and their ``sets`` (id, n, sketch, shingles)."""
+    near_centre = lists.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    links = store_table(_confirmed(near_centre, sets), "confirmed")
+    groups = store_table(connected_components(links), "groups")
+    members = lists.select("value", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = members.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("value")
+    undecided = members.join(mixed, "value", "left_semi").select("id", "component").distinct()
+    rest = store_table(_pairs_by_rarest(sets.join(undecided, "id")), "rest")
+    return store_table(connected_components(links.union(_confirmed(rest, sets))), "groups")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, ``n_shingles``, ``component_id`` (the smallest
     doc_id it is linked to, over any number of links, itself included) and ``kept`` (whether it is
@@ -124,16 +152,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     texts = docs.select("doc_id", "text").join(met, F.col("doc_id") == F.col("id"), "left_semi")
     full = store_table(shingle_sets(texts, shingle_words, whole=True).withColumnRenamed("doc_id", "id"), "shingles")
 
-    near_centre = lists.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = store_table(_confirmed(near_centre, full), "confirmed")
-    groups = store_table(connected_components(links), "groups")
-    members = lists.select("value", "id", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = members.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("value")
-    open_lists = store_table(members.join(mixed, "value"), "open")
-    rest = open_lists.alias("l").join(open_lists.alias("r"), F.expr(f"l.value = r.value AND l.component < r.component AND {_similar_size('l.n', 'r.n')}"))
-    rest = store_table(rest.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), "rest")
-    groups = store_table(connected_components(links.union(_confirmed(rest, full))), "groups")
-
+    groups = grouped(lists, full)
     named = classes.join(groups, "id", "left").select("n", "p", "q", F.coalesce("component", "id").alias("component"))
     found = sets.select("doc_id", "n", "p", "q").join(named, ["n", "p", "q"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

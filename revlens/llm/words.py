@@ -90,3 +90,14 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.nd
         whole[a] = True
     sizes = np.where(counts > 0, np.maximum(counts - k + 1, 1), 0)
     return (mix(sums[whole]) >> np.uint64(1)).astype(np.int64), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def character_places(texts: pa.Array, rows: np.ndarray, places: np.ndarray, word_end: bool = False) -> np.ndarray:
+    """Code points before the given bytes (as :func:`word_hashes` counts them) within the texts of
+    the given rows; with ``word_end`` up to the end of the word that begins there."""
+    data, bounds = _bytes(texts.fill_null(""))
+    before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    if word_end:
+        stops = np.union1d(np.flatnonzero(_SPACE[data]), bounds)
+        places = stops[np.searchsorted(stops, places, "right")] if len(places) else places
+    return (before[places] - before[bounds[rows]]).astype(np.int64)
