@@ -15,7 +15,7 @@ that are not connected after that are compared with each other, by their rarest
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ SKETCH = 64
 _LISTED, _LISTED_BESIDE_COMMON = 16, 33
 # A value is common if more than this share of documents keep it: at most 640,000 values.
 _COMMON_SHARE, _COMMON_LEAST = 1e-4, 200
+_SHORT_LIST = 50
 _ESTIMATE_SLACK = 0.3  # six standard deviations of an estimate from 64 values
 
 
@@ -65,8 +66,8 @@ def shingle_sets(docs: DataFrame, shingle_words: int, whole: bool = False) -> Da
 
 
 def _inverted_lists(classes: DataFrame) -> DataFrame:
-    """``value``, ``id``, ``n`` and ``typical`` (common values in the sketch) for the values that each
-    set is listed under, for lists of two sets or more."""
+    """``value``, ``id`` and ``centre`` for the values that each set is listed under, for lists of two
+    sets or more.  The centre is the member with most common values in its sketch."""
     limit = max(_COMMON_LEAST, classes.count() * _COMMON_SHARE)
     kept = classes.select(F.explode("sketch").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("times"))
     common = np.sort(np.array([r["value"] for r in kept.where(F.col("times") > limit).select("value").collect()], np.int64))
@@ -86,54 +87,91 @@ def _inverted_lists(classes: DataFrame) -> DataFrame:
 
     lists = store_table(classes.select("id", "n", "sketch").mapInArrow(listed, "value long, id long, n long, typical long"), "lists")
     meeting = lists.groupBy("value").agg(F.count(F.lit(1)).alias("length"), F.max(F.struct("typical", (-F.col("id")).alias("id"))).alias("centre"))
-    return lists.join(meeting.where("length > 1").select("value", (-F.col("centre.id")).alias("centre")), "value")
+    return lists.join(meeting.where("length > 1").select("value", (-F.col("centre.id")).alias("centre")), "value").drop("n", "typical")
 
 
-def _pairs_by_rarest(sets: DataFrame) -> DataFrame:
-    """Every pair (a, b) of ``sets`` (id, n, shingles, component) that may reach the threshold and is
-    in two components.
+def _rarest_shingles(sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each of ``sets`` (id, n, shingles): id, n, ``value``, its ``place`` among the
+    set's, ``early`` and the set's ``score``, higher the more its shingles are those of others.
 
     Two sets at the threshold share so much of each that, with all shingles in one order, the first
-    few of both hold a shared one: a ninth of the smaller set and a fifth of the larger.  With the
-    rarest first, edited copies of one text meet only where they share an edit."""
+    few of both hold a shared one: a ninth of the smaller set (``early``) and a fifth of the larger.
+    With the rarest first, edited copies of one text meet only where they share an edit."""
     percent = round(100 * SIMILARITY)
-    shingles = sets.select("id", "n", "component", F.explode("shingles").alias("value"))
-    times = shingles.groupBy("value").agg(F.count(F.lit(1)).alias("times"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("times", "value"))
+    shingles = sets.select("id", F.explode("shingles").alias("value"))
+    times = shingles.groupBy("value").agg(F.count(F.lit(1)).cast("int").alias("times"))
+    own = Window.partitionBy("id")
+    ranked = shingles.join(times, "value").select(
+        "id", "value", "times", F.row_number().over(own.orderBy("times", "value")).alias("place"), F.sum("times").over(own).alias("score")
+    )
     of_larger, of_smaller = (f"n - ({x} * n + {y - 1}) div {y} + 1" for x, y in ((percent, 100), (2 * percent, 100 + percent)))
-    first = shingles.join(times, "value").withColumn("place", place).where(f"place <= {of_larger} AND times > 1")
-    first = store_table(first.select("id", "n", "component", "value", F.expr(f"place <= {of_smaller}").alias("early")), "rarest")
-    smaller, larger = first.where("early").alias("l"), first.alias("r")
-    alike = f"l.value = r.value AND l.component <> r.component AND (l.n < r.n OR l.n = r.n AND l.id < r.id) AND 100 * l.n >= {percent} * r.n"
-    return smaller.join(larger, F.expr(alike)).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+    first = ranked.where("times > 1").join(sets.select("id", "n"), "id").where(f"place <= {of_larger}")
+    return first.select("id", "n", "value", "place", "score", F.expr(f"place <= {of_smaller}").alias("early"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets reach the threshold; estimated first, then exact."""
-    def beside(pairs: DataFrame, column: str) -> DataFrame:
-        one = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("s_a"))
-        other = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("s_b"))
-        return pairs.join(one, "a").join(other, "b")
+def _pairs(first: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every pair (a, b) that may reach the threshold and is not in one of the ``groups``.
+
+    Nothing before its first common shingle is shared, so what follows must be enough."""
+    first = first.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    percent = round(100 * SIMILARITY)
+    enough = f"{100 + percent} * (LEAST(l.n - l.place, r.n - r.place) + 1) >= {percent} * (l.n + r.n)"
+    alike = f"l.value = r.value AND l.component <> r.component AND (l.n < r.n OR l.n = r.n AND l.id < r.id) AND {enough}"
+    pairs = first.where("early").alias("l").join(first.alias("r"), F.expr(alike))
+    return pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
 
+
+def _beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    one = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("s_a"))
+    other = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("s_b"))
+    return pairs.join(one, "a").join(other, "b")
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) that may reach the threshold by the sketch of their union."""
     together = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(together, F.array_intersect("s_a", "s_b")))
-    likely = beside(pairs, "sketch").where(shared >= (SIMILARITY - _ESTIMATE_SLACK) * F.size(together)).select("a", "b").distinct()
-    both = F.size(F.array_intersect("s_a", "s_b"))
-    percent = round(100 * SIMILARITY)
-    return beside(likely, "shingles").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
+    close = shared >= (SIMILARITY - _ESTIMATE_SLACK) * F.size(together)
+    return store_table(_beside(pairs, sketches, "sketch").where(close).select("a", "b").distinct(), "likely")
 
 
-def grouped(lists: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose full sets reach the threshold."""
+    both, percent = F.size(F.array_intersect("s_a", "s_b")), round(100 * SIMILARITY)
+    return _beside(pairs, sets, "shingles").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
+
+
+def _ids(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+
+
+def grouped(lists: DataFrame, sketches: DataFrame, full_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``id`` and ``component`` of all ids that are linked, given the ``lists`` they meet in (value, id,
-    and the list's ``centre``) and their ``sets`` (id, n, sketch, shingles)."""
+    and the list's ``centre``), their ``sketches`` (id, n, sketch) and a function that returns the full
+    sets (id, n, shingles) for a table of ids."""
     near_centre = lists.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = store_table(_confirmed(near_centre, sets), "confirmed")
+    likely = _likely(near_centre, sketches)
+    links = store_table(_confirmed(likely, store_table(full_sets(_ids(likely)), "shingles")), "confirmed")
     groups = store_table(connected_components(links), "groups")
-    members = lists.select("value", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = members.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("value")
-    undecided = members.join(mixed, "value", "left_semi").select("id", "component").distinct()
-    rest = store_table(_pairs_by_rarest(sets.join(undecided, "id")), "rest")
-    return store_table(connected_components(links.union(_confirmed(rest, sets))), "groups")
+
+    # What is left are lists whose members are in several components.  Short ones are paired as they are.
+    members = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = members.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("length"))
+    left = store_table(members.join(mixed.where("x < y").select("value", "length"), "value"), "open")
+    short = left.where(f"length <= {_SHORT_LIST} AND id <> centre")
+    pairs = short.alias("l").join(short.alias("r"), F.expr("l.value = r.value AND l.component < r.component"))
+    likely = _likely(pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), sketches)
+    crowd = store_table(left.where(f"length > {_SHORT_LIST}").select("id", "component").distinct(), "crowd")
+    sets = store_table(full_sets(crowd.select("id").union(_ids(likely)).distinct()), "shingles")
+    links = store_table(links.union(_confirmed(likely, sets)), "confirmed")
+
+    # In long ones, members meet the most typical of those that share a rare shingle, then each other.
+    first = store_table(_rarest_shingles(sets.join(crowd, "id", "left_semi")), "rarest")
+    centres = first.groupBy("value").agg(F.max(F.struct("score", "id"))["id"].alias("b"))
+    near_centre = first.join(centres, "value").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    links = store_table(links.union(_confirmed(near_centre, sets)), "confirmed")
+    rest = store_table(_pairs(first, store_table(connected_components(links), "groups")), "rest")
+    return store_table(connected_components(links.union(_confirmed(_likely(rest, sketches), sets))), "groups")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -148,11 +186,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     linked = sets.where("n > 0 AND doc_id IS NOT NULL")
     classes = store_table(linked.groupBy("n", "p", "q").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "classes")
     lists = store_table(_inverted_lists(classes), "meetings")
-    met = checked_broadcast(store_table(lists.select("id").distinct(), "met"))
-    texts = docs.select("doc_id", "text").join(met, F.col("doc_id") == F.col("id"), "left_semi")
-    full = store_table(shingle_sets(texts, shingle_words, whole=True).withColumnRenamed("doc_id", "id"), "shingles")
 
-    groups = grouped(lists, full)
+    def full_sets(ids: DataFrame) -> DataFrame:
+        wanted = checked_broadcast(store_table(ids.withColumnRenamed("id", "_id"), "wanted"))
+        texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id"), "left_semi")
+        return shingle_sets(texts, shingle_words, whole=True).select(F.col("doc_id").alias("id"), "n", "shingles")
+
+    groups = grouped(lists.select("value", "id", "centre"), classes, full_sets)
     named = classes.join(groups, "id", "left").select("n", "p", "q", F.coalesce("component", "id").alias("component"))
     found = sets.select("doc_id", "n", "p", "q").join(named, ["n", "p", "q"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

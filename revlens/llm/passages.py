@@ -93,7 +93,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.join(checked_broadcast(holders.select("holder").distinct()), F.col("doc_id") == F.col("holder"), "left_semi")
     sets = text_blocks(texts, whole=True).join(holders, (F.col("block") == F.col("id")) & (F.col("doc_id") == F.col("holder")))
     sets = store_table(sets.select("id", F.size("shingles").cast("long").alias("n"), F.col("shingles").alias("sketch"), "shingles").dropDuplicates(["id"]), "words")
-    groups = grouped(lists.select("value", "id", "centre").distinct(), sets)
+    groups = grouped(lists.select("value", "id", "centre").distinct(), sets, lambda ids: sets.join(ids, "id", "left_semi").drop("sketch"))
 
     named = blocks.drop("keys").join(groups.withColumnRenamed("id", "block"), "block", "left").withColumn("passage_id", F.coalesce("component", "block"))
     named = store_table(named.select("doc_id", "start", "stop", "passage_id"), "named")
