@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from revlens.functions.labels import mean_score, month_start, rounded_mean_3, score_units
 from revlens.functions.text import preview
 from revlens.schemas import LABELS
+from revlens.functions.times import wall_clock
 from revlens.session import checked_broadcast
 
 
@@ -454,9 +455,9 @@ def in_period(ts: Column, lo: datetime | None, hi: datetime | None) -> Column:
     """``lo <= ts < hi``; a missing bound is open, a null ``ts`` fails."""
     cond = ts.isNotNull()
     if lo is not None:
-        cond = cond & (ts >= F.lit(lo).cast("timestamp_ntz"))
+        cond = cond & (ts >= wall_clock(lo))
     if hi is not None:
-        cond = cond & (ts < F.lit(hi).cast("timestamp_ntz"))
+        cond = cond & (ts < wall_clock(hi))
     return cond
 
 

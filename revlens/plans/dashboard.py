@@ -23,21 +23,23 @@ from revlens.session import checked_broadcast
 def refresh_dashboard(
     reviews: DataFrame,
     games: DataFrame,
-    names: Sequence[str],
+    names: Sequence[str] | None,
     lo: datetime | None,
     hi: datetime | None,
     out_dir: str,
 ) -> DataFrame:
     """Write the cards, the monthly trend, the label distribution, the
     playtime scatter and the up-vote matrix for the slicer state; return
-    ``dataset, path, rows`` for each."""
+    ``dataset, path, rows`` for each.  Without names all reviews count, those of no game
+    included; without a period those of no date too."""
     spark = reviews.sparkSession
-    chosen = games.where(F.col("game_name").isin(list(names))) if names else games.limit(0)
-    sliced = (
-        reviews.where(reports.in_period(F.col("timestamp_created"), lo, hi))
-        .join(checked_broadcast(chosen.select("appid")), "appid", "left_semi")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    chosen, sliced = games, reviews.drop("review_text")
+    if names is not None:
+        chosen = games.where(F.col("game_name").isin(list(names)))
+        sliced = sliced.join(checked_broadcast(chosen.select("appid")), "appid", "left_semi")
+    if lo is not None or hi is not None:
+        sliced = sliced.where(reports.in_period(F.col("timestamp_created"), lo, hi))
+    sliced = sliced.persist(StorageLevel.MEMORY_AND_DISK)
     datasets = {
         "kpi_cards": reports.kpi_cards(sliced),
         "monthly_sentiment": reports.monthly_sentiment(sliced, chosen),

@@ -25,7 +25,7 @@ from revlens.session import fresh_dir
 from revlens.sources import landing as landing_ops
 from revlens.sources.tables import Tables
 
-# Default slicer state of the dashboard jobs: the whole catalogue span.
+# Default period of the reports that are about one: the years 2023 and 2024.
 DEFAULT_LO = datetime(2023, 1, 1)
 DEFAULT_HI = datetime(2025, 1, 1)
 
@@ -110,8 +110,8 @@ def filter_language(spark: SparkSession, data_dir: str, language: str = "english
 
 
 # -- store --------------------------------------------------------------------------
-def _store(spark: SparkSession, t: Tables, name: str) -> store_ops.ReviewStore:
-    return store_ops.ReviewStore(spark, fresh_dir(spark, name), base_games=t.games, base_reviews=t.reviews)
+def _store(spark: SparkSession, t: Tables, name: str, root: str | None = None) -> store_ops.ReviewStore:
+    return store_ops.ReviewStore(spark, root or fresh_dir(spark, name), base_games=t.games, base_reviews=t.reviews)
 
 
 def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,16 +141,21 @@ def insert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.insert_counts(result.plan, result.inserted)
 
 
-def daily_load(spark: SparkSession, data_dir: str, load_time: datetime | None = None) -> DataFrame:
+def daily_load(
+    spark: SparkSession, data_dir: str, load_time: datetime | None = None, store_dir: str | None = None
+) -> DataFrame:
     """The whole daily job; returns the store's reviews after it.
 
+    ``store_dir`` is the store's own folder: the next call with it finds what this one added.
+    By default the store is new.
+
     ``load_time`` (the ``ingested_at`` of the new rows) defaults to the
     landing time of the latest landed response, so a rerun of the same
     landing stamps the same time."""
     t = _t(spark, data_dir)
     if load_time is None:
         load_time = t.review_pages.agg(F.max("fetched_at")).first()[0]
-    st = _store(spark, t, "store")
+    st = _store(spark, t, "store", store_dir)
     daily.run_load(st, _landing(t), t.lexicon, load_time=load_time, game_updates=t.game_updates)
     return st.reviews()
 
@@ -452,13 +457,14 @@ def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
     names: Sequence[str] | None = None,
-    lo: datetime = DEFAULT_LO,
-    hi: datetime = DEFAULT_HI,
+    lo: datetime | None = None,
+    hi: datetime | None = None,
 ) -> DataFrame:
-    """Write every dashboard dataset for one slicer state; returns an index
-    of the datasets written with their row counts."""
+    """Write every dashboard dataset for one slicer state, by default with nothing
+    selected: all games and all dates.  Returns an index of the datasets written with
+    their row counts."""
     t = _t(spark, data_dir)
-    return refresh_dashboard(t.reviews, t.games, _names(t, names), lo, hi, fresh_dir(spark, "dashboard"))
+    return refresh_dashboard(t.reviews, t.games, names, lo, hi, fresh_dir(spark, "dashboard"))
 
 
 # -- monitoring -----------------------------------------------------------------------------
@@ -515,14 +521,20 @@ def _landing_glob(data_dir: str) -> str:
     return f"{data_dir}/{{review_pages.parquet}}"
 
 
-def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load as a stream over the landing folder, resumable from its checkpoint; returns
-    the store."""
+def incremental_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, checkpoint_dir: str | None = None
+) -> DataFrame:
+    """The load as a stream over the landing folder; returns the store.
+
+    With a ``store_dir`` and a ``checkpoint_dir`` that stay the same, a later call resumes where an
+    earlier one ended or stopped; by default both are new."""
     from revlens.streaming.incremental import run_incremental_load
 
     t = _t(spark, data_dir)
-    st = _store(spark, t, "store")
-    run_incremental_load(spark, _landing_glob(data_dir), st, t.fetch_runs, t.lexicon, fresh_dir(spark, "ckpt"))
+    st = _store(spark, t, "store", store_dir)
+    run_incremental_load(
+        spark, _landing_glob(data_dir), st, t.fetch_runs, t.lexicon, checkpoint_dir or fresh_dir(spark, "ckpt")
+    )
     return st.reviews()
 
 

@@ -36,7 +36,12 @@ _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def _doc(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body as a Variant; null unless all of it is one JSON value.
+
+    The parser stops after the first value, so the text is read as the first of two
+    elements: whatever follows it would leave more than those two, or fewer."""
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.size(pair) == 2, F.get(pair, 0))
 
 
 def _kind(v: Column) -> Column:
@@ -67,6 +72,8 @@ def classify_attempts(pages: DataFrame) -> DataFrame:
     A response is good when its status is 200 and its body is a JSON object.
     The object test looks at the first non-blank character of text that
     parsed, which decides the type of a valid JSON value."""
+    # A key that an object repeats is no error; its last value counts.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
     doc = _doc(body)
     ok = (
@@ -164,7 +171,7 @@ def _parsed_columns(el: Column) -> dict[str, Column]:
     rid_kind = _kind(rid)
     rid_text = F.try_variant_get(rid, "$", "string")
     review_id = F.when(rid_kind.isin(*_INT_TYPES), F.try_variant_get(rid, "$", "bigint")).when(
-        (rid_kind == "STRING") & rid_text.rlike(r"^[+-]?[0-9]+$"),
+        (rid_kind == "STRING") & rid_text.rlike(r"^[+-]?[0-9]+\z"),
         F.regexp_replace(rid_text, r"^\+", "").try_cast("bigint"),
     )
 

@@ -22,7 +22,6 @@ so that a micro-batch never splits a chain, and runs arrive in start order.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +115,7 @@ def run_incremental_load(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_id = _load_id(batch_id)
-        run_load(store, Landing(batch, runs), lexicon, load_time=datetime.now(), load_id=load_id)
+        run_load(store, Landing(batch, runs), lexicon, load_id=load_id)
         _update_counts(spark, store, batch_id)
         done["batches"] += 1
 

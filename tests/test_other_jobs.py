@@ -53,10 +53,11 @@ def test_explode_reviews_gives_every_element_as_json(spark, odd):
 
 
 def test_dashboard_refresh_writes_every_dataset(spark, sf01):
-    index = {r.dataset: (r.path, r.rows) for r in jobs.dashboard_refresh(spark, sf01).collect()}
+    names = [r.game_name for r in jobs.slice_games(spark, sf01).select("game_name").distinct().collect()]
+    refreshed = jobs.dashboard_refresh(spark, sf01, names, jobs.DEFAULT_LO, jobs.DEFAULT_HI)
+    index = {r.dataset: (r.path, r.rows) for r in refreshed.collect()}
     assert set(index) == {"kpi_cards", "monthly_sentiment", "label_distribution", "playtime_scatter", "upvote_matrix"}
     for path, rows in index.values():
         assert spark.read.parquet(path).count() == rows
-    names = [r.game_name for r in jobs.slice_games(spark, sf01).select("game_name").distinct().collect()]
     sliced = jobs.sliced_monthly_sentiment(spark, sf01, names=names)
     assert index["monthly_sentiment"][1] == sliced.count()
