@@ -99,16 +99,20 @@ def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) >= 3)
 
 
-def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """``entity`` and ``term`` for each word that gives a protected value away, from all of
-    ``docs`` (``_text``).
+def _values(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``entity`` and the ``words`` around it, for each value found in ``docs`` (doc_id, ``_text``)."""
+    near = F.transform("_spans", lambda s: F.struct(_entity(s).alias("entity"), F.array_sort(F.array_distinct(_words_near(s))).alias("words")))
+    found = _find(docs.select("doc_id", "_text"), {k: F.lit(p) for k, p in PATTERNS.items()}).where(F.size("_spans") > 0)
+    return found.select("doc_id", F.explode(near).alias("m")).select("doc_id", "m.entity", "m.words")
+
+
+def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """``entity`` and ``term`` for each word that gives a protected value away, from the values
+    ``found`` (entity, words) in all of ``docs`` (``_text``).
 
     Equal surroundings count once, so that copies of one text prove nothing, and a word needs
     ``MIN_CONTEXTS`` different ones beside a value."""
-    spans = _find(docs.select("_text"), {k: F.lit(p) for k, p in PATTERNS.items()}).where(F.size("_spans") > 0)
-    near = spans.select(F.explode(F.transform("_spans", lambda s: F.struct(_entity(s).alias("entity"), F.array_sort(F.array_distinct(_words_near(s))).alias("words")))).alias("m"))
-    contexts = near.select("m.entity", "m.words").distinct()
-    contexts = store_table(contexts, "contexts")
+    contexts = found.select("entity", "words").distinct()
     values = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= MIN_CONTEXTS)
     pairs = contexts.select("entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
     pairs = store_table(pairs.where(F.col("n_both") >= MIN_CONTEXTS).join(values, "entity"), "pairs")
@@ -128,11 +132,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     same document.  Documents without an id have no such spans; rows that share an id share
     their words."""
     texts = docs.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-    terms = store_table(disclosing_terms(texts), "terms")
+    values = store_table(_values(texts), "values")
+    terms = store_table(disclosing_terms(values, texts), "terms")
     patterns = {k: F.lit(p) for k, p in PATTERNS.items()}
     holders = (
-        _find(texts.select("doc_id", "_text"), patterns)
-        .select("doc_id", F.explode(F.transform("_spans", _entity)).alias("entity"))
+        values.select("doc_id", "entity")
         .join(checked_broadcast(terms), "entity")
         .groupBy("doc_id")
         .agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("_given"))
