@@ -232,7 +232,7 @@ def stored_keys_among(
     """Keys of ``batch_keys`` that ``stored`` already holds.
 
     A daily batch is small next to the store.  When the batch is
-    ``materialized`` (checkpointed, so counting it is cheap) its distinct
+    ``materialized`` (stored, so counting it is cheap) its distinct
     keys are broadcast after a size check and the store is only scanned,
     never shuffled; a batch over the limit falls back to a shuffle join.  A
     lazy batch is not counted ahead (that would run its whole plan twice):

@@ -84,7 +84,8 @@ def page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of each chosen page's reviews array, with its position and its
     JSON text."""
-    return landing_ops.explode_reviews(_landing(_t(spark, data_dir)).chosen)
+    t = _t(spark, data_dir)
+    return landing_ops.explode_reviews(landing_ops.resolve_attempts(t.review_pages, t.fetch_runs))
 
 
 def parse_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,21 +73,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder, with its lineage cut.
-
-    A reliable checkpoint runs the plan for the action that triggers it and
-    again to write the files; persisting first makes the second pass a read
-    of the cached blocks.  The cache is released once the files are written,
-    and the result keeps the plan's output partitioning."""
-    shared_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
-
-
 def store_table(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to the shared folder and read back: its lineage
     is cut, later readers take only the columns and rows they need, and the loss of

@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.schemas import DEFAULT_MAX_ATTEMPTS
-from revlens.session import checked_broadcast
-from revlens.session import materialize as materialize_df
+from revlens.session import checked_broadcast, store_table
 
 PAGE_KEY = ["run_id", "appid", "page_no"]
 ATTEMPT_KEY = PAGE_KEY + ["attempt"]
@@ -59,9 +58,8 @@ def _field(v: Column, name: str) -> Column:
 def by_page(pages: DataFrame) -> DataFrame:
     """Landed rows hash-partitioned by page (run, game, page number).
 
-    Every later step groups or joins on the page key or a superset of it,
-    so this is the landing's only wide exchange of bodies; it also spreads
-    the JSON parsing over all cores when the landing comes in few files."""
+    Only results that return the bodies themselves need it: it brings the attempts and
+    copies of a page together."""
     return pages.repartition(*[F.col(c) for c in PAGE_KEY])
 
 
@@ -99,14 +97,9 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     """Every distinct landed attempt with its classification:
     ``run_id, appid, page_no, attempt, status, ok, n_elements, cursor``.
 
-    Exact copies count once.  Rows are spread by page before parsing; the
-    de-duplication then needs no further exchange, because the page key is
-    part of every row's identity."""
-    return (
-        classify_attempts(by_page(pages))
-        .select(*ATTEMPT_KEY, "status", "ok", "n_elements", "cursor")
-        .distinct()
-    )
+    Bodies are parsed where they are read; only the small columns meet to count exact
+    copies once."""
+    return classify_attempts(pages).select(*ATTEMPT_KEY, "status", "ok", "n_elements", "cursor").distinct()
 
 
 def _run_settings(runs: DataFrame) -> DataFrame:
@@ -270,25 +263,9 @@ def filter_language(parsed: DataFrame, language: str = "english") -> DataFrame:
     return parsed.where(F.col("language") == F.lit(language))
 
 
-def page_meta(chosen: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per requested page: ``fetched, attempt, n_elements, cursor`` of the
-    chosen response and ``n_valid``, its number of valid parsed rows."""
-    valid = parsed.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).cast("int").alias("n_valid"))
-    return (
-        chosen.select(*PAGE_KEY, "fetched", "attempt", "n_elements", "cursor")
-        .join(valid, PAGE_KEY, "left")
-        .withColumn("n_valid", F.coalesce(F.col("n_valid"), F.lit(0)))
-    )
-
-
-def page_chain(chosen: DataFrame, parsed: DataFrame, runs: DataFrame) -> DataFrame:
-    """The pages the cursor walk of each (run, game) consumed:
-    ``run_id, appid, page_no, attempt, n_elements, n_valid``."""
-    return walk_chains(page_meta(chosen, parsed), runs)
-
-
 def walk_chains(meta: DataFrame, runs: DataFrame) -> DataFrame:
-    """The cursor walk over page metadata (:func:`page_meta`).
+    """The pages of ``meta`` (:func:`chosen_copies`) that the cursor walk of each (run, game)
+    consumed, with the columns they came with.
 
     Page k is kept when it was fetched and not empty, every page before it
     was fetched, full (``page_size`` raw elements) and carried a cursor, and
@@ -314,81 +291,78 @@ def walk_chains(meta: DataFrame, runs: DataFrame) -> DataFrame:
         F.coalesce(F.count_if(full).over(before), F.lit(0)).alias("_full_before"),
         F.coalesce(F.sum("n_valid").over(before), F.lit(0)).alias("_valid_before"),
     )
-    kept = walked.where(
+    return walked.where(
         F.col("fetched")
         & (F.col("n_elements") >= 1)
         & (F.col("_full_before") == F.col("page_no"))
         & (F.col("_valid_before") < F.col("num_reviews"))
-    )
-    return kept.select(*PAGE_KEY, "attempt", "n_elements", "n_valid")
-
-
-PAGE_META_COLUMNS = ["fetched", "attempt", "n_elements", "cursor"]
+    ).select(*meta.columns)
 
 
-def page_rows(chosen: DataFrame) -> DataFrame:
-    """One row per element of each fetched page, parsed (typed columns,
-    ``reason``, ``review_ref``), plus one row with a null ``pos`` for each
-    page that gave no element; every row carries its page's metadata.
+def page_rows(pages: DataFrame) -> DataFrame:
+    """One row per review element of each landed row, parsed (typed columns, ``reason``,
+    ``review_ref``), plus one with a null ``pos`` for a landed row that has none.
 
-    This single table holds everything the later steps need from the
-    bodies, so the landing is parsed once."""
-    arr = F.when(F.col("fetched"), F.try_variant_get(F.col("doc"), "$.reviews", "array<variant>"))
-    exploded = chosen.select(*PAGE_KEY, *PAGE_META_COLUMNS, F.posexplode_outer(arr).alias("pos", "el"))
+    ``copy`` numbers the landed rows, so that exact copies can be told apart.  The numbers
+    may differ from run to run: store the table before using them twice."""
+    landed = classify_attempts(pages).withColumn("copy", F.monotonically_increasing_id())
+    own = [*ATTEMPT_KEY, "copy", "ok", "n_elements", "cursor"]
+    exploded = landed.select(*own, F.posexplode_outer(F.try_variant_get("doc", "$.reviews", "array<variant>")).alias("pos", "el"))
     has_el = F.col("pos").isNotNull()
     cols = _parsed_columns(F.col("el"))
-    return exploded.select(
-        *PAGE_KEY,
-        *PAGE_META_COLUMNS,
-        F.col("pos").cast("int").alias("pos"),
-        *[F.when(has_el, c).alias(name) for name, c in cols.items()],
-    )
+    return exploded.select(*own, F.col("pos").cast("int").alias("pos"), *[F.when(has_el, c).alias(name) for name, c in cols.items()])
+
+
+def chosen_copies(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per requested page of ``rows`` (:func:`page_rows`) the landed row that counts, the first good
+    allowed attempt: ``run_id, appid, page_no, fetched, attempt, copy, n_elements, cursor`` and
+    ``n_valid``, its number of valid reviews.  No review text is read for it."""
+    valid = F.col("pos").isNotNull() & F.col("reason").isNull()
+    landed = rows.groupBy(*ATTEMPT_KEY, "copy", "ok", "n_elements", "cursor").agg(F.count_if(valid).cast("int").alias("n_valid"))
+    landed = landed.join(_run_settings(runs).select("run_id", "max_attempts"), "run_id", "left")
+    allowed = F.col("attempt") <= F.coalesce(F.col("max_attempts"), F.lit(DEFAULT_MAX_ATTEMPTS))
+    # The smallest attempt comes first, and of its exact copies one.
+    first = F.min(F.when(F.col("ok") & allowed, F.struct("attempt", "copy", "n_elements", "cursor", "n_valid")))
+    return landed.groupBy(*PAGE_KEY).agg(first.alias("_c")).select(*PAGE_KEY, F.col("_c").isNotNull().alias("fetched"), "_c.*")
 
 
 class Landing:
     """The ingest chain over one landing table and its run settings.
 
-    The landing is shuffled by page once, each page's chosen response is
-    parsed once into :func:`page_rows`, and that table is checkpointed in
-    the session's shared folder (``materialize``).  The checkpoint cuts the
-    lineage back to the bodies: a lost executor re-reads the checkpoint
-    instead of re-parsing the landing, and every later step (page counts,
-    cursor walk, kept rows, rejections) reads only the checkpoint."""
+    Every landed row is parsed where it is read and written once, as Parquet in the session's
+    shared folder.  Attempts are chosen and cursors walked on that table's small columns, and
+    the reviews of the chosen rows are then kept by a semi-join, so no body or review text
+    is shuffled.  A lost executor re-reads the table instead of parsing again."""
 
-    def __init__(self, pages: DataFrame, runs: DataFrame, materialize: bool = True):
+    def __init__(self, pages: DataFrame, runs: DataFrame):
         self.pages = pages
         self.runs = runs
-        self.materialized = materialize
-        self.chosen = resolve_attempts(pages, runs)
-        rows = page_rows(self.chosen.select(*PAGE_KEY, "doc", *PAGE_META_COLUMNS))
-        if materialize:
-            rows = materialize_df(rows)
-        self.rows = rows
-        self.elements = rows.where(F.col("pos").isNotNull())
-        self.parsed = self.elements.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
-        self.rejected = self.elements.where(F.col("reason").isNotNull()).select(*ELEMENT_KEY, "review_ref", "reason")
-        self.meta = rows.groupBy(*PAGE_KEY).agg(
-            *[F.first(c).alias(c) for c in PAGE_META_COLUMNS],
-            F.count_if(F.col("pos").isNotNull() & F.col("reason").isNull()).cast("int").alias("n_valid"),
-        )
-        chain = walk_chains(self.meta, runs)
-        if materialize:
-            # One small row per kept page; every later step reads it, so it
-            # is computed once instead of once per action.
-            chain = materialize_df(chain)
-        self.chain = chain
+        self._rows = store_table(page_rows(pages), "landing")
+        self._chosen = store_table(chosen_copies(self._rows, runs), "chosen")
+        self._walked = store_table(walk_chains(self._chosen, runs), "chain")
+        self.chain = self._walked.select(*PAGE_KEY, "attempt", "n_elements", "n_valid")
         self._kept: DataFrame | None = None
 
-    def kept_parsed(self) -> DataFrame:
-        """Parsed rows of the pages the cursor walk kept.
+    def _elements_of(self, landed: DataFrame) -> DataFrame:
+        """Review elements of the given landed rows.  There is one small row for each; they are
+        broadcast after a size check, so that the elements are filtered where they lie."""
+        copies = checked_broadcast(landed.select("copy"))
+        return self._rows.where(F.col("pos").isNotNull()).join(copies, "copy", "left_semi")
+
+    @property
+    def parsed(self) -> DataFrame:
+        """Valid reviews of the chosen responses."""
+        return self._elements_of(self._chosen.where("fetched")).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
 
-        The kept page keys (one row per page, derived from the materialised
-        table, so counting them is cheap) are broadcast after a size check,
-        so the parsed rows are filtered where they lie instead of being
-        shuffled to meet the chain.  The decision is made once."""
+    @property
+    def rejected(self) -> DataFrame:
+        """Malformed reviews of the chosen responses, with the first rule they fail."""
+        return self._elements_of(self._chosen.where("fetched")).where(F.col("reason").isNotNull()).select(*ELEMENT_KEY, "review_ref", "reason")
+
+    def kept_parsed(self) -> DataFrame:
+        """Valid reviews of the pages that the cursor walk kept."""
         if self._kept is None:
-            keys = checked_broadcast(self.chain.select(*PAGE_KEY))
-            self._kept = self.parsed.join(keys, PAGE_KEY, "left_semi")
+            self._kept = self._elements_of(self._walked).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
         return self._kept
 
 

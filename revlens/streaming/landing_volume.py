@@ -31,8 +31,9 @@ def hourly_volume(classified: DataFrame) -> DataFrame:
 def run_landing_volume(spark: SparkSession, landing_path: str, out_dir: str) -> DataFrame:
     """Consume the landing now available and return the hourly table."""
     stream = spark.readStream.schema(REVIEW_PAGES).parquet(landing_path)
-    distinct = stream.dropDuplicates(ATTEMPT_KEY)
-    volume = hourly_volume(classify_attempts(distinct).select("fetched_at", "ok", "n_elements"))
+    # Bodies are classified where they are read, so only small rows are shuffled and compared.
+    classified = classify_attempts(stream).select(*ATTEMPT_KEY, "fetched_at", "ok", "n_elements")
+    volume = hourly_volume(classified.dropDuplicates(ATTEMPT_KEY))
     table = f"{out_dir}/table"
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -6,11 +6,14 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from revlens.plans import jobs
+from revlens.sources import landing
+from revlens.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -44,6 +47,22 @@ def test_period_filter_reaches_the_scan(spark, sf01):
     assert "PushedFilters: [IsNotNull(timestamp_created), GreaterThanOrEqual(timestamp_created" in plan
 
 
+def _exchanged_columns(df) -> str:
+    """What lies directly below each exchange, as the formatted plan lists its input."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return " ".join(part.split("\n")[1] for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", part))
+
+
+def test_bodies_and_texts_are_not_shuffled(spark, sf01):
+    t = Tables(spark, sf01)
+    scan = _exchanged_columns(jobs.scan_pages(spark, sf01))
+    assert "run_id" in scan and "body" not in scan
+    chosen = _exchanged_columns(landing.chosen_copies(landing.page_rows(t.review_pages), t.fetch_runs))
+    assert "run_id" in chosen and "body" not in chosen and "review_text" not in chosen
+    parsed = landing.Landing(t.review_pages, t.fetch_runs).parsed
+    assert "review_text" not in _exchanged_columns(parsed)
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, sf01):
     df = jobs.recent_reviews(spark, sf01)
     df.collect()
