@@ -154,6 +154,14 @@ def explode_reviews(chosen: DataFrame) -> DataFrame:
     return _elements(chosen).select(*ELEMENT_KEY, F.to_json("el").alias("element"))
 
 
+def _count(v: Column) -> Column:
+    """A JSON number as a long.  One beyond 64 bits becomes the nearest long, so that the limits
+    of the store still find it out of range."""
+    rough = F.try_variant_get(v, "$", "double")
+    nearest = F.when(rough >= 2.0**63, F.lit(2**63 - 1)).when(rough <= -(2.0**63), F.lit(-(2**63)))
+    return F.coalesce(F.try_variant_get(v, "$", "bigint"), nearest)
+
+
 def _parsed_columns(el: Column) -> dict[str, Column]:
     """Typed review columns, the rejection ``reason`` (null when valid) and
     ``review_ref`` of one element."""
@@ -212,10 +220,8 @@ def _parsed_columns(el: Column) -> dict[str, Column]:
         "review_text": text_field("review"),
         "language": text_field("language"),
         "voted_up": F.try_variant_get(el, "$.voted_up", "boolean"),
-        "playtime_at_review_minutes": F.try_variant_get(el, "$.author.playtime_at_review", "bigint"),
-        "votes_up": F.when(votes.isNull(), F.lit(0).cast("bigint")).otherwise(
-            F.try_variant_get(votes, "$", "bigint")
-        ),
+        "playtime_at_review_minutes": _count(F.try_variant_get(el, "$.author.playtime_at_review", "variant")),
+        "votes_up": F.when(votes.isNull(), F.lit(0).cast("bigint")).otherwise(_count(votes)),
         "timestamp_created": timestamp,
         "reason": reason,
         "review_ref": ref,
@@ -432,9 +438,13 @@ WITH known_games AS (
          CASE WHEN json_type(el, '$.review') IS NULL THEN '' ELSE json_extract_string(el, '$.review') END AS review_text,
          CASE WHEN json_type(el, '$.language') IS NULL THEN '' ELSE json_extract_string(el, '$.language') END AS language,
          TRY_CAST(json_extract_string(el, '$.voted_up') AS BOOLEAN) AS voted_up,
-         TRY_CAST(json_extract_string(el, '$.author.playtime_at_review') AS BIGINT) AS playtime_at_review_minutes,
+         CAST(coalesce(TRY_CAST(json_extract_string(el, '$.author.playtime_at_review') AS BIGINT),
+                       CASE WHEN TRY_CAST(json_extract_string(el, '$.author.playtime_at_review') AS DOUBLE) >= 9223372036854775807 THEN 9223372036854775807
+                            WHEN TRY_CAST(json_extract_string(el, '$.author.playtime_at_review') AS DOUBLE) <= -9223372036854775808 THEN -9223372036854775808 END) AS BIGINT) AS playtime_at_review_minutes,
          CASE WHEN json_type(el, '$.votes_up') IS NULL THEN 0
-              ELSE TRY_CAST(json_extract_string(el, '$.votes_up') AS BIGINT) END AS votes_up,
+              ELSE CAST(coalesce(TRY_CAST(json_extract_string(el, '$.votes_up') AS BIGINT),
+                       CASE WHEN TRY_CAST(json_extract_string(el, '$.votes_up') AS DOUBLE) >= 9223372036854775807 THEN 9223372036854775807
+                            WHEN TRY_CAST(json_extract_string(el, '$.votes_up') AS DOUBLE) <= -9223372036854775808 THEN -9223372036854775808 END) AS BIGINT) END AS votes_up,
          CASE WHEN NOT ts_unknown AND ts_in_range
               THEN make_timestamp(CAST(round(ts_n * 1000000) AS BIGINT)) END AS timestamp_created
   FROM typed_ids

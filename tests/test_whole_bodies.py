@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.functions.times import wall_clock
+from revlens.operators.store import constraint_violations
 from revlens.plans import jobs
-from revlens.sources.landing import parse_reviews, resolve_attempts, scan_pages
+from revlens.schemas import GAME_UPDATES
+from revlens.sources.landing import Landing, parse_reviews, resolve_attempts, scan_pages
 from tests.landing_rows import page, pages_df, review, runs_df
 
 
@@ -37,6 +39,19 @@ def test_an_id_with_a_line_end_is_rejected(spark):
     assert [r["review_id"] for r in parse_reviews(chosen).collect()] == [8]
 
 
+def test_counts_beyond_64_bits_break_the_limits(spark):
+    elements = [
+        review(1, votes_up=10**20),
+        review(2, votes_up=-(10**20)),
+        review(3, author={"playtime_at_review": 10**20}),
+        review(4, votes_up=None, author={}),
+        review(5),
+    ]
+    parsed = Landing(pages_df(spark, [page(1, 10, 0, elements)]), runs_df(spark, [(1, 100, 20, 3)])).parsed
+    found = constraint_violations(parsed, spark.createDataFrame([], GAME_UPDATES))
+    assert {r.ref: r.reasons for r in found.collect()} == {1: ["votes_out_of_range"], 2: ["votes_out_of_range"], 3: ["playtime_out_of_range"]}
+
+
 def test_wall_clock_ignores_the_machine_zone(spark, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     time.tzset()
