@@ -15,19 +15,19 @@ from pyspark.sql import functions as F
 
 from revlens.session import store_table
 
-SAMPLE = 8192  # vectors that the partition is learned from, at most
-PART_SIZE, MOST_PARTS = 2500, 256
+SAMPLE = 8192  # vectors that the partition is learned from, on average
+PARTS = 16  # the same for every size, so that a query has as many parts to visit however much they hold
 GRAPH_NEIGHBOURS = 20
-COVERAGE = 0.995  # probability that a query's parts have together
+COVERAGE = 0.97  # probability that a query's parts have together: the share of neighbours to expect
 LEAST_COMPARED = 1000
-BLOCK = 4000  # vectors, and queries, that one task compares at a time
+BLOCK, QUERY_BLOCK = 16384, 1024  # vectors and queries that one task compares
 
 
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
     """The k nearest others of each row."""
     found = []
-    for i in range(0, len(x), 1024):
-        near = x[i : i + 1024] @ x.T
+    for i in range(0, len(x), 128):
+        near = x[i : i + 128] @ x.T
         near[np.arange(len(near)), np.arange(i, i + len(near))] = -np.inf
         found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
     return np.concatenate(found)
@@ -100,11 +100,14 @@ class Router:
 
 
 def fit_router(vectors: DataFrame) -> Router:
-    """Learned from at most ``SAMPLE`` of ``vectors`` (vec_id, embedding), chosen by a hash of the id."""
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()
-    x = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
-    parts = int(min(MOST_PARTS, max(1, -(-vectors.count() // PART_SIZE)), max(1, len(x) // 32)))
-    if parts == 1:
+    """Learned from about ``SAMPLE`` of ``vectors`` (vec_id, embedding), or all if they are fewer, chosen by
+    a hash of the id."""
+    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(2**32)) < int(2**32 * min(1.0, SAMPLE / max(1, vectors.count())))
+    rows = vectors.where(chosen).toArrow().sort_by("vec_id")["embedding"].combine_chunks()
+    x = rows.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(rows), -1)
+    parts = min(PARTS, len(x) // 32)
+    if parts < 2:
+        x = x if len(x) else np.zeros((1, vectors.select(F.size("embedding")).first()[0]))
         return Router(x, np.ones((len(x), 1)), epochs=0)
     graph = neighbour_graph(x, min(GRAPH_NEIGHBOURS, len(x) - 1))
     return Router(x, neighbour_shares(balanced_parts(x, graph, parts), graph, parts))
@@ -115,13 +118,14 @@ def _compare(queries: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFram
     out = {"query_id": [], "vec_id": [], "score": []}
     if len(queries) and len(others):
         q, x = (np.stack(t["embedding"].to_numpy()).astype(np.float64) for t in (queries, others))
+        x = np.ascontiguousarray(x.T)
         ids = others["vec_id"].to_numpy()
-        scores = np.zeros((len(q), len(x)))
-        for d in range(q.shape[1]):  # one order of summation for all, so that equal vectors have equal scores
-            scores += q[:, d, None] * x[None, :, d]
-        for query, row in zip(queries["query_id"].to_numpy(), scores):
+        for query, vector in zip(queries["query_id"].to_numpy(), q):
+            row = np.zeros(len(ids))
+            for d, weight in enumerate(vector):  # one order of summation for all, so that equal vectors have equal scores
+                row += weight * x[d]
             row[ids == query] = -np.inf
-            least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+            least = np.partition(row, -k)[-k] if len(ids) > k else -np.inf
             best = np.flatnonzero((row >= least) & (row > -np.inf))
             best = best[np.lexsort((ids[best], -row[best]))][:k]
             out["query_id"] += [query] * len(best)
@@ -152,7 +156,7 @@ def nearest(embeddings: DataFrame, is_query: str, k: int = 20) -> DataFrame:
 
     routed = vectors.withColumn("p", probabilities("embedding"))
     dealt = store_table(routed.withColumn("part", (F.array_position("p", F.array_max("p")) - 1).cast("int")), "dealt")
-    sizes = dict(dealt.groupBy("part").count().collect())  # one row for each part, 256 at most
+    sizes = dict(dealt.groupBy("part").count().collect())  # one row for each part
 
     @F.pandas_udf("array<int>")
     def parts_for(p: pd.Series) -> pd.Series:
@@ -173,7 +177,7 @@ def nearest(embeddings: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     queries = dict(asked.groupBy("part").count().collect())
     spark = embeddings.sparkSession
     blocks = F.broadcast(
-        spark.createDataFrame([(p, -(-n // BLOCK), max(1, -(-queries.get(p, 0) // BLOCK))) for p, n in sizes.items()], "part int, vector_blocks int, query_blocks int")
+        spark.createDataFrame([(p, -(-n // BLOCK), max(1, -(-queries.get(p, 0) // QUERY_BLOCK))) for p, n in sizes.items()], "part int, vector_blocks int, query_blocks int")
     )
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     dealt_to = lambda i, n: F.pmod(F.xxhash64(i), F.col(n)).cast("int")
