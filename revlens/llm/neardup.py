@@ -145,6 +145,11 @@ def _ids(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
 
 
+def _as_links(groups: DataFrame) -> DataFrame:
+    """Each id linked to its component: the same components from fewer links."""
+    return groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+
+
 def grouped(lists: DataFrame, sketches: DataFrame, full_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``id`` and ``component`` of all ids that are linked, given the ``lists`` they meet in (value, id,
     and the list's ``centre``), their ``sketches`` (id, n, sketch) and a function that returns the full
@@ -163,15 +168,15 @@ def grouped(lists: DataFrame, sketches: DataFrame, full_sets: Callable[[DataFram
     likely = _likely(pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), sketches)
     crowd = store_table(left.where(f"length > {_SHORT_LIST}").select("id", "component").distinct(), "crowd")
     sets = store_table(full_sets(crowd.select("id").union(_ids(likely)).distinct()), "shingles")
-    links = store_table(links.union(_confirmed(likely, sets)), "confirmed")
+    links = store_table(_as_links(groups).union(_confirmed(likely, sets)), "confirmed")
 
     # In long ones, members meet the most typical of those that share a rare shingle, then each other.
     first = store_table(_rarest_shingles(sets.join(crowd, "id", "left_semi")), "rarest")
     centres = first.groupBy("value").agg(F.max(F.struct("score", "id"))["id"].alias("b"))
     near_centre = first.join(centres, "value").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
-    links = store_table(links.union(_confirmed(near_centre, sets)), "confirmed")
-    rest = store_table(_pairs(first, store_table(connected_components(links), "groups")), "rest")
-    return store_table(connected_components(links.union(_confirmed(_likely(rest, sketches), sets))), "groups")
+    groups = store_table(connected_components(links.union(_confirmed(near_centre, sets))), "groups")
+    rest = store_table(_pairs(first, groups), "rest")
+    return store_table(connected_components(_as_links(groups).union(_confirmed(_likely(rest, sketches), sets))), "groups")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
