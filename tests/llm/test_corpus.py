@@ -144,6 +144,19 @@ def test_shared_passages_are_found_anywhere_in_a_text(spark):
     assert all(rows[r["doc_id"]][1][r["start"] : r["stop"]] in shared for r in found)
 
 
+def test_passages_with_a_changed_word_are_found(spark):
+    rows = []
+    for i in range(40):
+        words = prose(2000 + i, 55).split()
+        changed = [*words[:27], "changed", *words[28:]]
+        rows += [(100 + i, f"{prose(i, 30)} {' '.join(words)} {prose(i + 50, 30)}", "s"), (200 + i, f"{prose(i + 300, 20)} {' '.join(changed)} {prose(i + 350, 40)}", "s")]
+    found = passages.repeated_passages(table(spark, rows)).collect()
+    texts = {i: t for i, t, _ in rows}
+    assert {r["doc_id"] for r in found if r["removed"]} == set(range(200, 240))
+    assert all(len(texts[r["doc_id"]][r["start"] : r["stop"]].split()) == 55 for r in found)
+    assert len({r["passage_id"] for r in found}) == 40 and len(found) == 80
+
+
 def test_nearest_vectors_reach_the_recall(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
