@@ -157,6 +157,19 @@ def test_passages_with_a_changed_word_are_found(spark):
     assert len({r["passage_id"] for r in found}) == 40 and len(found) == 80
 
 
+def test_shared_passages_are_marked_from_end_to_end(spark):
+    rows, copied = [], [prose(3000 + n, n) for n in (25, 51, 79, 150)]
+    for i, passage in enumerate(copied):
+        rows += [(10 * i + k, f"{prose(10 * i + k, 30)} {passage} {prose(500 + 10 * i + k, 30)}", "s") for k in range(3)]
+    rows[4] = (11, f"{rows[4][1]} {copied[1]}", "s")
+    rows[3] = (10, f"{rows[3][1]} {copied[1]}", "s")
+    found = passages.repeated_passages(table(spark, rows)).collect()
+    texts = {i: t for i, t, _ in rows}
+    marked = sorted((r["doc_id"], r["removed"], texts[r["doc_id"]][r["start"] : r["stop"]]) for r in found)
+    wanted = [(10 * i + k, k > 0, passage) for i, passage in enumerate(copied) for k in range(3)]
+    assert marked == sorted([*wanted, (10, True, copied[1]), (11, True, copied[1])])
+
+
 def test_nearest_vectors_reach_the_recall(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
