@@ -1,15 +1,17 @@
 """Personal data in texts, and words that give it away.
 
 Addresses, network addresses, card and phone numbers are found by their form.  Hiding
-them is not enough where other words point to the same person: if a large part of a word's
-occurrences in the whole corpus stand close to one protected value, a reader who sees the
-word can infer the value.  The pointwise mutual information of word and value, as a
+them is not enough where other words point to the same person: if a large part of the
+documents with a word also hold one protected value, a reader who sees the word can infer
+the value.  The pointwise mutual information of word and value, as a
 share of the value's own information content, measures that; words above a threshold are
 replaced by a general term in the documents that hold the value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 _AT_MOST_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-CONTEXT_CHARS = 60
+_IN_WORDS = r"\p{L}\p{N}"
 MIN_CONTEXTS = 3
 MAX_DISCLOSURE = 0.9
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
@@ -87,41 +89,51 @@ def _entity(span: Column) -> Column:
     return F.xxhash64(span["kind"], value)
 
 
-def _words_near(span: Column) -> Column:
-    before = F.substring(F.col("_text"), F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
-    after = F.substring(F.col("_text"), span["end"] + 1, F.lit(CONTEXT_CHARS))
-    # Words that the window cuts in two are left out.
-    whole = F.concat(F.regexp_replace(before, r"^\S+", ""), F.lit(" "), F.regexp_replace(after, r"\S+$", ""))
-    return _terms(whole)
+def _without_spans(instead: Callable[[Column], Column]) -> Column:
+    """``_text`` with something else for each span.  Of overlapping spans all characters go,
+    and the first one decides what stands there."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    step = lambda a, s: F.when(
+        s["start"] >= a["at"],
+        F.struct(s["end"].alias("at"), F.concat(a["out"], F.substring(F.col("_text"), a["at"] + 1, s["start"] - a["at"]), instead(s["kind"])).alias("out")),
+    ).otherwise(F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out")))
+    in_order = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return F.aggregate(in_order, start, step, lambda a: F.concat(a["out"], F.substring(F.col("_text"), a["at"] + 1, F.length("_text"))))
 
 
-def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) >= 3)
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), rf"[^{_IN_WORDS}]+"), lambda w: F.length(w) >= 2)
 
 
 def _values(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``entity`` and the ``words`` around it, for each value found in ``docs`` (doc_id, ``_text``)."""
-    near = F.transform("_spans", lambda s: F.struct(_entity(s).alias("entity"), F.array_sort(F.array_distinct(_words_near(s))).alias("words")))
+    """For each of ``docs`` (doc_id, ``_text``) that holds values: doc_id, its ``entities``, the distinct
+    ``terms`` beside them in the whole text, and ``origin``, which edited copies of a text mostly share:
+    the smallest hash of three words in a row."""
     found = _find(docs.select("doc_id", "_text"), {k: F.lit(p) for k, p in PATTERNS.items()}).where(F.size("_spans") > 0)
-    return found.select("doc_id", F.explode(near).alias("m")).select("doc_id", "m.entity", "m.words")
+    found = found.select("doc_id", F.array_distinct(F.transform("_spans", _entity)).alias("entities"), _words(_without_spans(lambda kind: F.lit(" "))).alias("words"))
+    three = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    return found.select("doc_id", "entities", F.array_distinct("words").alias("terms"), F.array_min(three).alias("origin"))
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """``entity`` and ``term`` for each word that gives a protected value away, from the values
-    ``found`` (entity, words) in all of ``docs`` (``_text``).
-
-    Equal surroundings count once, so that copies of one text prove nothing, and a word needs
-    ``MIN_CONTEXTS`` different ones beside a value."""
-    contexts = found.select("entity", "words").distinct()
-    values = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= MIN_CONTEXTS)
-    pairs = contexts.select("entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
-    pairs = store_table(pairs.where(F.col("n_both") >= MIN_CONTEXTS).join(values, "entity"), "pairs")
+    """``entity`` and ``term`` for each word that gives a protected value away, from the documents
+    with values ``found`` (entities, terms, origin) among all ``docs`` (``_text``).
+
+    Every count is of documents, copies included.  Copies of one text prove nothing, though: a
+    word needs ``MIN_CONTEXTS`` texts of different origin that hold it and the value."""
+    holders = found.select(F.explode("entities").alias("entity"), "origin", "terms")
+    values = holders.groupBy("entity", "origin").agg(F.count(F.lit(1)).alias("n")).groupBy("entity").agg(F.sum("n").alias("n_entity"), F.count("origin").alias("origins"))
+    values = store_table(values.where(F.col("origins") >= MIN_CONTEXTS).drop("origins"), "entities")
+    each = holders.join(checked_broadcast(values), "entity").select("entity", "n_entity", "origin", F.explode("terms").alias("term"))
+    pairs = each.groupBy("entity", "n_entity", "term", "origin").agg(F.count(F.lit(1)).alias("n"))
+    pairs = pairs.groupBy("entity", "n_entity", "term").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("origins"))
+    pairs = store_table(pairs.where(F.col("origins") >= MIN_CONTEXTS), "pairs")
     near_terms = checked_broadcast(pairs.select("term").distinct())
-    counts = docs.select(F.explode(_terms(F.col("_text"))).alias("term")).join(near_terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = docs.agg(F.sum(F.length("_text") / 6).alias("n")).first()["n"] or 1.0  # words, at six characters each with the blank
-    # 1 - log P(value | word) / log P(value): 1 if the word always stands beside the value, 0 if as often as by chance.
+    terms = docs.select(F.explode(F.array_distinct(_words(F.col("_text")))).alias("term"))
+    counts = terms.join(near_terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    # 1 - log P(value | word) / log P(value): 1 if the word always comes with the value, 0 if as often as by chance.
     given = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
-    disclosure = 1 - F.ln(given) / F.ln(F.least(F.col("n_entity") / F.lit(float(total)), F.lit(0.5)))
+    disclosure = 1 - F.ln(given) / F.ln(F.least(F.col("n_entity") / F.lit(float(max(docs.count(), 1))), F.lit(0.5)))
     return pairs.join(counts, "term").where(disclosure >= MAX_DISCLOSURE).select("entity", "term")
 
 
@@ -136,7 +148,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     terms = store_table(disclosing_terms(values, texts), "terms")
     patterns = {k: F.lit(p) for k, p in PATTERNS.items()}
     holders = (
-        values.select("doc_id", "entity")
+        values.select("doc_id", F.explode("entities").alias("entity"))
         .join(checked_broadcast(terms), "entity")
         .groupBy("doc_id")
         .agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("_given"))
@@ -144,7 +156,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         else docs.sparkSession.createDataFrame([], "doc_id long, _given string")
     )
     told = texts.join(checked_broadcast(store_table(holders.withColumnRenamed("doc_id", "_holder"), "holders")), F.col("doc_id") == F.col("_holder"), "left")
-    whole_word = F.concat(F.lit(r"(?iu)(?<![\p{L}])(?:"), F.coalesce("_given", F.lit(r"(?!)")), F.lit(r")(?![\p{L}])"))
+    whole_word = F.concat(F.lit(rf"(?iu)(?<![{_IN_WORDS}])(?:"), F.coalesce("_given", F.lit(r"(?!)")), F.lit(rf")(?![{_IN_WORDS}])"))
     return _find(told, patterns | {"term": whole_word}).select(*[F.col(f"`{c}`") for c in texts.columns], "_spans")
 
 
@@ -174,16 +186,7 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     with; ``n_chars``, if there is one, follows the text.  Of overlapping spans all
     characters go, under the first one's name.  Texts without spans stay as they are."""
     found = find_personal_data(docs)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    step = lambda a, s: F.when(
-        s["start"] >= a["at"],
-        F.struct(
-            s["end"].alias("at"),
-            F.concat(a["out"], F.substring(F.col("_text"), a["at"] + 1, s["start"] - a["at"]), F.lit("["), s["kind"], F.lit("]")).alias("out"),
-        ),
-    ).otherwise(F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out")))
-    in_order = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    clean = F.aggregate(in_order, start, step, lambda a: F.concat(a["out"], F.substring(F.col("_text"), a["at"] + 1, F.length("_text"))))
+    clean = _without_spans(lambda kind: F.concat(F.lit("["), kind, F.lit("]")))
     text = F.when(F.size("_spans") > 0, clean).otherwise(F.col("text"))
     shown = {"text": text, "n_chars": F.when(F.size("_spans") > 0, F.length(clean)).otherwise(F.col("n_chars")) if "n_chars" in docs.columns else None}
     return found.select(*[shown[c].cast(docs.schema[c].dataType).alias(c) if c in shown else F.col(f"`{c}`") for c in docs.columns])

@@ -93,6 +93,22 @@ def test_personal_data_and_words_that_disclose_it(spark):
     assert clean[20]["text"] == rows[16][1] and clean[101]["text"] is None
 
 
+def terms(spark, rows):
+    """The words found to disclose a value, by document."""
+    texts = {i: t for i, t, _ in rows}
+    found = pii.personal_data_report(table(spark, rows)).collect()
+    places = {r["doc_id"]: [s.split(":")[1:] for s in r["spans"].split(",") if s.startswith("term")] for r in found}
+    return {i: {texts[i][int(a) : int(b)] for a, b in spans} for i, spans in places.items()}
+
+
+def test_copies_do_not_hide_disclosing_words(spark):
+    # Made-up person and address; one of four texts is copied 200 times.
+    rows = [(i, f"{prose(i, 15)} Kowalska ana.k@example.com {prose(i + 50, 15)}", "s") for i in range(4)]
+    rows += [(1000 + i, rows[0][1], "s") for i in range(200)] + [(i, prose(i, 50), "s") for i in range(100, 400)]
+    found = terms(spark, rows)
+    assert all(found[i] == {"Kowalska"} for i in [*range(4), *range(1000, 1200)])
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = table(spark, [(i, prose(i, 20 + i % 30), ["a", "b", "c", None][(i % 7) % 4]) for i in range(1500)])
     rows = mixing.mixing_report(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
