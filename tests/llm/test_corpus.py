@@ -109,6 +109,14 @@ def test_copies_do_not_hide_disclosing_words(spark):
     assert all(found[i] == {"Kowalska"} for i in [*range(4), *range(1000, 1200)])
 
 
+def test_words_at_the_edge_of_a_text_disclose(spark):
+    # Made-up persons and addresses.
+    rows = [(i, f"Kowalska ana.k@example.com {prose(i, 30)}", "s") for i in range(4)]
+    rows += [(10 + i, f"{prose(10 + i, 30)} jan.n@example.com Nowak", "s") for i in range(4)] + [(i, prose(i, 50), "s") for i in range(100, 200)]
+    found = terms(spark, rows)
+    assert all(found[i] == {"Kowalska"} and found[10 + i] == {"Nowak"} for i in range(4))
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = table(spark, [(i, prose(i, 20 + i % 30), ["a", "b", "c", None][(i % 7) % 4]) for i in range(1500)])
     rows = mixing.mixing_report(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
