@@ -117,6 +117,13 @@ def test_words_at_the_edge_of_a_text_disclose(spark):
     assert all(found[i] == {"Kowalska"} and found[10 + i] == {"Nowak"} for i in range(4))
 
 
+def test_short_and_distant_words_disclose(spark):
+    # Made-up person, staff number and phone number.
+    rows = [(i, f"{prose(i, 10)} Ng {prose(i + 50, 40)} +1 (555) 010-9999 {prose(i + 70, 40)} u4711 {prose(i + 90, 5)}", "s") for i in range(4)]
+    found = terms(spark, rows + [(i, prose(i, 50), "s") for i in range(100, 200)])
+    assert all(found[i] == {"Ng", "u4711"} for i in range(4))
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = table(spark, [(i, prose(i, 20 + i % 30), ["a", "b", "c", None][(i % 7) % 4]) for i in range(1500)])
     rows = mixing.mixing_report(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
