@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.llm.clustering import cluster_vectors
+from revlens.llm.infill import infill_report
 from revlens.llm.mixing import mixing_report
 from revlens.llm.neardup import near_duplicates
 from revlens.llm.neighbours import nearest
@@ -13,6 +15,7 @@ from revlens.llm.passages import repeated_passages
 from revlens.llm.pii import personal_data_report
 from revlens.llm.quality import quality_report
 from revlens.llm.tokens import count_tokens
+from revlens.llm.toxicity import toxicity_report
 from revlens.llm.urls import judge_urls
 from revlens.sources.tables import table_path
 
@@ -64,3 +67,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     return pack_documents(_documents(spark, data_dir))
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the result and of the restored text."""
+    return infill_report(_documents(spark, data_dir))
+
+
+def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labels."""
+    return toxicity_report(_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels")))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector, by ten rounds around eight centroids."""
+    return cluster_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
