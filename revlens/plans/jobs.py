@@ -534,18 +534,33 @@ def incremental_load(
     t = _t(spark, data_dir)
     st = _store(spark, t, "store", store_dir)
     run_incremental_load(
-        spark, _landing_glob(data_dir), st, t.fetch_runs, t.lexicon, checkpoint_dir or fresh_dir(spark, "ckpt")
+        spark, _landing_glob(data_dir), st, t.fetch_runs, t.lexicon, checkpoint_dir or fresh_dir(spark, "ckpt"), whole_runs=False
     )
     return st.reviews()
 
 
+def scheduled_refresh(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, checkpoint_dir: str | None = None
+) -> DataFrame:
+    """The whole scheduled cycle: new games, newly landed runs in the language each asked for, then
+    the dashboard over the store.
+
+    With the same ``store_dir`` and ``checkpoint_dir`` each call adds what landed since the last one;
+    by default both are new."""
+    from revlens.plans.scheduled import run_scheduled_refresh
+
+    t = _t(spark, data_dir)
+    st = _store(spark, t, "store", store_dir)
+    return run_scheduled_refresh(st, _landing_glob(data_dir), t.fetch_runs, t.game_updates, t.lexicon, checkpoint_dir or fresh_dir(spark, "ckpt"))
+
+
 def streaming_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-game counts of the rows the streaming load stored, by label."""
     from revlens.streaming.incremental import run_incremental_load
 
     t = _t(spark, data_dir)
     st = _store(spark, t, "store")
-    result = run_incremental_load(spark, _landing_glob(data_dir), st, t.fetch_runs, t.lexicon, fresh_dir(spark, "ckpt"))
+    result = run_incremental_load(spark, _landing_glob(data_dir), st, t.fetch_runs, t.lexicon, fresh_dir(spark, "ckpt"), whole_runs=False)
     return result.game_counts()
 
 
@@ -555,7 +570,7 @@ def streaming_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = _t(spark, data_dir)
     st = _store(spark, t, "store")
-    result = run_incremental_load(spark, _landing_glob(data_dir), st, t.fetch_runs, t.lexicon, fresh_dir(spark, "ckpt"))
+    result = run_incremental_load(spark, _landing_glob(data_dir), st, t.fetch_runs, t.lexicon, fresh_dir(spark, "ckpt"), whole_runs=False)
     return result.run_summaries()
 
 

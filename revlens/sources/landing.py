@@ -37,10 +37,11 @@ _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def _doc(body: Column) -> Column:
     """The body as a Variant; null unless all of it is one JSON value.
 
-    The parser stops after the first value, so the text is read as the first of two
-    elements: whatever follows it would leave more than those two, or fewer."""
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))), "$", "array<variant>")
-    return F.when(F.size(pair) == 2, F.get(pair, 0))
+    The parser stops after the first value, so the text is read as the first of two elements,
+    the second being its own hash: whatever follows the value would stand in the hash's place."""
+    own = F.xxhash64(body)
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), own.cast("string"), F.lit("]"))), "$", "array<variant>")
+    return F.when((F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "bigint") == own), F.get(pair, 0))
 
 
 def _kind(v: Column) -> Column:
@@ -340,10 +341,11 @@ class Landing:
     the reviews of the chosen rows are then kept by a semi-join, so no body or review text
     is shuffled.  A lost executor re-reads the table instead of parsing again."""
 
-    def __init__(self, pages: DataFrame, runs: DataFrame):
+    def __init__(self, pages: DataFrame, runs: DataFrame, rows: DataFrame | None = None):
+        """``rows`` are the parsed ``pages`` (:func:`page_rows`) where they are stored already."""
         self.pages = pages
         self.runs = runs
-        self._rows = store_table(page_rows(pages), "landing")
+        self._rows = store_table(page_rows(pages), "landing") if rows is None else rows
         self._chosen = store_table(chosen_copies(self._rows, runs), "chosen")
         self._walked = store_table(walk_chains(self._chosen, runs), "chain")
         self.chain = self._walked.select(*PAGE_KEY, "attempt", "n_elements", "n_valid")

@@ -24,6 +24,9 @@ from tests.landing_rows import page, pages_df, review, runs_df
         ('{"reviews":[1]}<html>oops', False),
         ('{"reviews":[1]}{"reviews":[2]}', False),
         ('{"reviews":[1]},{"reviews":[2]}', False),
+        ('{"reviews":[1]},7] rubbish', False),
+        ('{"reviews":[1]}] rubbish', False),
+        ('{"reviews":[1]},0', False),
         ('{"a":1,"a":2,"reviews":[1]}', True),
         ('{"reviews":[1', False),
         ("", False),
