@@ -11,7 +11,7 @@ the two.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -461,9 +461,22 @@ def in_period(ts: Column, lo: datetime | None, hi: datetime | None) -> Column:
     return cond
 
 
+def of_period(reviews: DataFrame, lo: datetime | None, hi: datetime | None) -> DataFrame:
+    """The ``reviews`` created in ``[lo, hi)``.  A table that is laid out by ``month`` is asked for the
+    months of the period alone, so that no other folder is read."""
+    rows = reviews.where(in_period(F.col("timestamp_created"), lo, hi))
+    if "month" not in reviews.columns:
+        return rows
+    if lo is not None:
+        rows = rows.where(F.col("month") >= F.lit(lo.date().replace(day=1)))
+    if hi is not None:
+        rows = rows.where(F.col("month") <= F.lit((hi - timedelta(microseconds=1)).date().replace(day=1)))
+    return rows
+
+
 def slice_period(reviews: DataFrame, lo: datetime | None, hi: datetime | None) -> DataFrame:
     """Reviews created in ``[lo, hi)``: ``review_id, appid, timestamp_created``."""
-    return reviews.where(in_period(F.col("timestamp_created"), lo, hi)).select(
+    return of_period(reviews, lo, hi).select(
         "review_id", "appid", "timestamp_created"
     )
 
@@ -472,14 +485,14 @@ def sliced_monthly_sentiment(
     reviews: DataFrame, games: DataFrame, names: Sequence[str], lo: datetime | None, hi: datetime | None
 ) -> DataFrame:
     """The monthly trend under both slicers (games and period)."""
-    period = reviews.where(in_period(F.col("timestamp_created"), lo, hi))
+    period = of_period(reviews, lo, hi)
     chosen = games.where(F.col("game_name").isin(list(names))) if names else games.limit(0)
     return monthly_sentiment(period, chosen)
 
 
 def genre_period_kpis(reviews: DataFrame, games: DataFrame, lo: datetime | None, hi: datetime | None) -> DataFrame:
     """The headline numbers per genre (null genre its own row) for a period."""
-    rows = reviews.where(in_period(F.col("timestamp_created"), lo, hi)).join(
+    rows = of_period(reviews, lo, hi).join(
         _games(games, "genre"), "appid", "inner"
     )
     return rows.groupBy("genre").agg(*_kpi_columns())

@@ -38,7 +38,7 @@ def refresh_dashboard(
         chosen = games.where(F.col("game_name").isin(list(names)))
         sliced = sliced.join(checked_broadcast(chosen.select("appid")), "appid", "left_semi")
     if lo is not None or hi is not None:
-        sliced = sliced.where(reports.in_period(F.col("timestamp_created"), lo, hi))
+        sliced = reports.of_period(sliced, lo, hi)
     sliced = sliced.persist(StorageLevel.MEMORY_AND_DISK)
     datasets = {
         "kpi_cards": reports.kpi_cards(sliced),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import approx as approx_ops
-from revlens.operators import learn, monitoring, reports, sentiment
+from revlens.operators import audit, history, learn, monitoring, reports, sentiment
 from revlens.operators import store as store_ops
 from revlens.plans import daily
 from revlens.plans.dashboard import refresh_dashboard
@@ -291,6 +291,17 @@ def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.replay_runs(plan, t.fetch_runs, t.reviews)
 
 
+def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed review element with what became of it: inserted, or why not."""
+    t = _t(spark, data_dir)
+    return audit.landing_audit(daily.LoadPlan(_landing(t), t.games, t.reviews), t.reviews)
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches that broke off through failure, with the page and cursor to resume from."""
+    return audit.refetch_plan(_landing(_t(spark, data_dir)))
+
+
 # -- reports ------------------------------------------------------------------------------
 def list_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored games by id."""
@@ -468,6 +479,23 @@ def dashboard_refresh(
     return refresh_dashboard(t.reviews, t.games, names, lo, hi, fresh_dir(spark, "dashboard"))
 
 
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each landed review's text and vote over the runs that showed it."""
+    t = _t(spark, data_dir)
+    return history.review_history(_landing(t).kept_with_authors(), t.lexicon)
+
+
+def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, reviewers and mean score by the reviewer's games owned and total playtime."""
+    t = _t(spark, data_dir)
+    return history.reviewer_activity(_landing(t).kept_with_authors(), t.lexicon)
+
+
+def review_bombing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a game drew far more down-votes than in the four weeks before."""
+    return history.review_bombing(_t(spark, data_dir).reviews)
+
+
 # -- monitoring -----------------------------------------------------------------------------
 def edited_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed reviews already stored whose text now differs; the store keeps the old text."""

@@ -163,6 +163,19 @@ def _count(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(v, "$", "bigint"), nearest)
 
 
+def _whole_number(v: Column) -> Column:
+    """A JSON integer as a long; null for anything else, numbers with a fraction included."""
+    return F.when(_kind(v).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"), _count(v))
+
+
+def _author_details(author: Column) -> Column:
+    """The author's id as text, the games they own and the minutes they have played in all."""
+    ref = _field(author, "reviewer_id")
+    text = F.when(_kind(ref) == "STRING", F.try_variant_get(ref, "$", "string")).when(~F.is_variant_null(ref), F.to_json(ref))
+    numbers = [_whole_number(_field(author, name)) for name in ("num_games_owned", "playtime_forever")]
+    return F.struct(text.alias("reviewer_id"), numbers[0].alias("games_owned"), numbers[1].alias("playtime_forever"))
+
+
 def _parsed_columns(el: Column) -> dict[str, Column]:
     """Typed review columns, the rejection ``reason`` (null when valid) and
     ``review_ref`` of one element."""
@@ -224,6 +237,7 @@ def _parsed_columns(el: Column) -> dict[str, Column]:
         "playtime_at_review_minutes": _count(F.try_variant_get(el, "$.author.playtime_at_review", "variant")),
         "votes_up": F.when(votes.isNull(), F.lit(0).cast("bigint")).otherwise(_count(votes)),
         "timestamp_created": timestamp,
+        "author": _author_details(F.when(_kind(author).startswith("OBJECT"), author)),
         "reason": reason,
         "review_ref": ref,
     }
@@ -346,9 +360,9 @@ class Landing:
         self.pages = pages
         self.runs = runs
         self._rows = store_table(page_rows(pages), "landing") if rows is None else rows
-        self._chosen = store_table(chosen_copies(self._rows, runs), "chosen")
-        self._walked = store_table(walk_chains(self._chosen, runs), "chain")
-        self.chain = self._walked.select(*PAGE_KEY, "attempt", "n_elements", "n_valid")
+        self.chosen = store_table(chosen_copies(self._rows, runs), "chosen")
+        self.walked = store_table(walk_chains(self.chosen, runs), "chain")
+        self.chain = self.walked.select(*PAGE_KEY, "attempt", "n_elements", "n_valid")
         self._kept: DataFrame | None = None
 
     def _elements_of(self, landed: DataFrame) -> DataFrame:
@@ -357,20 +371,30 @@ class Landing:
         copies = checked_broadcast(landed.select("copy"))
         return self._rows.where(F.col("pos").isNotNull()).join(copies, "copy", "left_semi")
 
+    @property
+    def elements(self) -> DataFrame:
+        """All reviews of the chosen responses, malformed ones with their ``reason``."""
+        return self._elements_of(self.chosen.where("fetched"))
+
     @property
     def parsed(self) -> DataFrame:
         """Valid reviews of the chosen responses."""
-        return self._elements_of(self._chosen.where("fetched")).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+        return self.elements.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
 
     @property
     def rejected(self) -> DataFrame:
         """Malformed reviews of the chosen responses, with the first rule they fail."""
-        return self._elements_of(self._chosen.where("fetched")).where(F.col("reason").isNotNull()).select(*ELEMENT_KEY, "review_ref", "reason")
+        return self.elements.where(F.col("reason").isNotNull()).select(*ELEMENT_KEY, "review_ref", "reason")
+
+    def kept_with_authors(self) -> DataFrame:
+        """:meth:`kept_parsed` with each review's ``author`` details and its run's ``started_at``."""
+        kept = self._elements_of(self.walked).where(F.col("reason").isNull()).select(*PARSED_COLUMNS, "author")
+        return kept.join(checked_broadcast(self.runs.select("run_id", "started_at")), "run_id")
 
     def kept_parsed(self) -> DataFrame:
         """Valid reviews of the pages that the cursor walk kept."""
         if self._kept is None:
-            self._kept = self._elements_of(self._walked).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+            self._kept = self._elements_of(self.walked).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
         return self._kept
 
 

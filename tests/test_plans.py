@@ -7,10 +7,12 @@ from __future__ import annotations
 import glob
 import os
 import re
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from revlens.operators import reports, store
 from revlens.plans import jobs
 from revlens.sources import landing
 from revlens.sources.tables import Tables
@@ -81,3 +83,19 @@ def test_clustered_layout_on_disk(spark, sf01):
         keys = [((r["appid"] is not None, r["appid"] or 0), r["sentiment_label"] or "") for r in t]
         # Sorted by game, then label, inside each file (nulls first).
         assert [k[0] for k in keys] == sorted(k[0] for k in keys)
+
+
+def test_period_reports_read_only_their_months(spark, sf01, tmp_path):
+    t = Tables(spark, sf01)
+    by_month = store.clustered_write(t.reviews, f"{tmp_path}/by-month")
+    lo, hi = datetime(2023, 3, 5, 12), datetime(2023, 6, 1)
+    names = [r["game_name"] for r in t.games.select("game_name").distinct().collect()]
+    for report in (
+        lambda rows: reports.slice_period(rows, lo, hi),
+        lambda rows: reports.sliced_monthly_sentiment(rows, t.games, names, lo, hi),
+        lambda rows: reports.genre_period_kpis(rows, t.games, lo, hi),
+    ):
+        found = report(by_month)
+        filters = re.search(r"PartitionFilters: \[(.*?)\], Pushed", _plan(found)).group(1)
+        assert "month" in filters and "2023-03-01" in filters and "2023-05-01" in filters
+        assert sorted(found.collect(), key=str) == sorted(report(t.reviews).collect(), key=str) != []
