@@ -11,18 +11,17 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from revlens.llm.words import text_slices
+
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 PLAIN, PSM, SPM = "plain", "psm", "spm"
 INFILL_PERCENT = 90  # of the documents are rearranged
 SPM_PERCENT = 20  # of those have their suffix first
-_SLICE_BYTES = 16 << 20
 
 
 def exchange(buffer: bytearray, start: int, cut: int, stop: int) -> None:
@@ -71,15 +70,6 @@ def choose(doc_id: int | None, text: str, seed: int) -> tuple[str, int, int]:
     return (SPM if h4 % 100 < SPM_PERCENT else PSM), first, second
 
 
-def _slices(batch: pa.RecordBatch, texts: str) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces whose texts are of bounded size together, or that are one row."""
-    length = pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False)
-    piece = np.cumsum(length) // _SLICE_BYTES
-    starts = np.flatnonzero(np.diff(piece, prepend=-1))
-    for start, stop in zip(starts, [*starts[1:], len(batch)]):
-        yield batch.slice(start, stop - start)
-
-
 def fill_in_middle(docs: DataFrame, seed: int = 1) -> DataFrame:
     """Each row of ``docs`` (doc_id, text) as a training text for infilling: doc_id, ``n`` (code points
     of the text), ``form``, ``prefix_chars``, ``middle_chars`` and ``output``.
@@ -99,7 +89,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 1) -> DataFrame:
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in _slices(batch, "text"):
+            for piece in text_slices(batch, "text"):
                 rows = [row(i, text or "") for i, text in zip(*(c.to_pylist() for c in piece.columns))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(zip(*rows), fields)], [name for name, _ in fields])
 
@@ -111,7 +101,7 @@ def original_texts(infilled: DataFrame) -> DataFrame:
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in _slices(batch, "output"):
+            for piece in text_slices(batch, "output"):
                 texts = [restored(o.encode(), form) for form, o in zip(piece.column("form").to_pylist(), piece.column("output").to_pylist())]
                 yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(texts, pa.string())], [*piece.schema.names, "text"])
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.words import mix, shingle_hashes, word_hashes
+from revlens.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from revlens.session import checked_broadcast, store_table
 
 SIMILARITY = 0.8
@@ -36,14 +36,17 @@ _LISTED, _LISTED_BESIDE_COMMON = 16, 33
 # A value is common if more than this share of documents keep it: at most 640,000 values.
 _COMMON_SHARE, _COMMON_LEAST = 1e-4, 200
 _SHORT_LIST = 50
+_ROWS_AT_ONCE = 500
+# A set that more than this many others are compared with is repeated, for so many of them each.
+_COMPARED_WITH_ONE = 200
 _ESTIMATE_SLACK = 0.3  # six standard deviations of an estimate from 64 values
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int, whole: bool = False) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text) the number of distinct shingles ``n``, two sums
+    """For each row of ``docs`` (doc_id, text) a hash of its text (``text_key``), the number of distinct shingles ``n``, two sums
     ``p`` and ``q`` that are equal for equal sets, and the ``SKETCH`` smallest hashes in order;
     with ``whole`` the full ``shingles`` too."""
-    fields = {"doc_id": pa.int64(), "n": pa.int64(), "p": pa.int64(), "q": pa.int64(), "sketch": pa.list_(pa.int64())}
+    fields = {"doc_id": pa.int64(), "text_key": pa.int64(), "n": pa.int64(), "p": pa.int64(), "q": pa.int64(), "sketch": pa.list_(pa.int64())}
     fields |= {"shingles": pa.list_(pa.int64())} if whole else {}
     schema = pa.schema(list(fields.items()))
 
@@ -52,17 +55,17 @@ def shingle_sets(docs: DataFrame, shingle_words: int, whole: bool = False) -> Da
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *values])))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for whole_batch in batches for piece in text_slices(whole_batch, "text")):
             words, _, bounds = word_hashes(batch.column(1))
             hashes, ends = shingle_hashes(words, bounds, shingle_words)
             each = [np.unique(hashes[a:b]) for a, b in zip(ends[:-1], ends[1:])]
             sums = [(x.sum(), mix(x.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) for x in each]
             p, q = (np.array([s[i] for s in sums], np.int64) for i in (0, 1))
-            columns = [batch.column(0), pa.array([len(x) for x in each], pa.int64()), pa.array(p), pa.array(q), lists([x[:SKETCH] for x in each])]
+            columns = [batch.column(0), batch.column(2), pa.array([len(x) for x in each], pa.int64()), pa.array(p), pa.array(q), lists([x[:SKETCH] for x in each])]
             yield pa.RecordBatch.from_arrays(columns + ([lists(each)] if whole else []), schema=schema)
 
-    kinds = "doc_id long, n long, p long, q long, sketch array<long>" + ", shingles array<long>" * whole
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sets, kinds)
+    kinds = "doc_id long, text_key long, n long, p long, q long, sketch array<long>" + ", shingles array<long>" * whole
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text")).mapInArrow(sets, kinds)
 
 
 def _inverted_lists(classes: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def _inverted_lists(classes: DataFrame) -> DataFrame:
     common = np.sort(np.array([r["value"] for r in kept.where(F.col("times") > limit).select("value").collect()], np.int64))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS_AT_ONCE) for b in batches for i in range(0, len(b), _ROWS_AT_ONCE)):
             rows: list[tuple] = []
             for id_, n, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 values = values.values.to_numpy()
@@ -122,9 +125,19 @@ def _pairs(first: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """The ``pairs`` (a, b) with the sizes and the ``column`` of both sets.
+
+    Very many may be compared with one ``b``, the centre of a large group: they are dealt to several parts,
+    and only the centre's own set is repeated for each.  There are few such centres, so how many parts they
+    have is broadcast, after a size check."""
+    parts = F.ceil(F.count(F.lit(1)) / _COMPARED_WITH_ONE).cast("int")
+    crowded = checked_broadcast(store_table(pairs.groupBy("b").agg(parts.alias("parts")).where("parts > 1"), "crowded"))
+    own_part = F.pmod(F.xxhash64("a"), F.coalesce("parts", F.lit(1))).cast("int")
+    dealt = pairs.join(crowded, "b", "left").select("a", "b", own_part.alias("part"))
     one = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("s_a"))
-    other = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("s_b"))
-    return pairs.join(one, "a").join(other, "b")
+    other = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("s_b")).join(crowded, "b", "left")
+    other = other.withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))).drop("parts")
+    return dealt.join(one, "a").join(other, ["b", "part"]).drop("part")
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -155,7 +168,7 @@ def grouped(lists: DataFrame, sketches: DataFrame, full_sets: Callable[[DataFram
     and the list's ``centre``), their ``sketches`` (id, n, sketch) and a function that returns the full
     sets (id, n, shingles) for a table of ids."""
     near_centre = lists.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    likely = _likely(near_centre, sketches)
+    likely = _likely(store_table(near_centre, "near-centre"), sketches)
     links = store_table(_confirmed(likely, store_table(full_sets(_ids(likely)), "shingles")), "confirmed")
     groups = store_table(connected_components(links), "groups")
 
@@ -165,7 +178,7 @@ def grouped(lists: DataFrame, sketches: DataFrame, full_sets: Callable[[DataFram
     left = store_table(members.join(mixed.where("x < y").select("value", "length"), "value"), "open")
     short = left.where(f"length <= {_SHORT_LIST} AND id <> centre")
     pairs = short.alias("l").join(short.alias("r"), F.expr("l.value = r.value AND l.component < r.component"))
-    likely = _likely(pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), sketches)
+    likely = _likely(store_table(pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), "short-pairs"), sketches)
     crowd = store_table(left.where(f"length > {_SHORT_LIST}").select("id", "component").distinct(), "crowd")
     sets = store_table(full_sets(crowd.select("id").union(_ids(likely)).distinct()), "shingles")
     links = store_table(_as_links(groups).union(_confirmed(likely, sets)), "confirmed")
@@ -173,20 +186,14 @@ def grouped(lists: DataFrame, sketches: DataFrame, full_sets: Callable[[DataFram
     # In long ones, members meet the most typical of those that share a rare shingle, then each other.
     first = store_table(_rarest_shingles(sets.join(crowd, "id", "left_semi")), "rarest")
     centres = first.groupBy("value").agg(F.max(F.struct("score", "id"))["id"].alias("b"))
-    near_centre = first.join(centres, "value").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    near_centre = store_table(first.join(centres, "value").where("id <> b").select(F.col("id").alias("a"), "b").distinct(), "near-centre")
     groups = store_table(connected_components(links.union(_confirmed(near_centre, sets))), "groups")
     rest = store_table(_pairs(first, groups), "rest")
     return store_table(connected_components(_as_links(groups).union(_confirmed(_likely(rest, sketches), sets))), "groups")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): doc_id, ``n_shingles``, ``component_id`` (the smallest
-    doc_id it is linked to, over any number of links, itself included) and ``kept`` (whether it is
-    that document).
-
-    A text with fewer words than a shingle has one shingle, all its words.  Null, empty and blank
-    texts have none and are linked with nothing; neither are rows without an id, which are kept.
-    Rows that share an id are kept or dropped by their texts' components."""
+def _verdicts(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """What :func:`near_duplicates` returns, with the rows' ``text_key``."""
     sets = store_table(shingle_sets(docs, shingle_words), "sets")
     linked = sets.where("n > 0 AND doc_id IS NOT NULL")
     classes = store_table(linked.groupBy("n", "p", "q").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "classes")
@@ -199,15 +206,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
     groups = grouped(lists.select("value", "id", "centre"), classes, full_sets)
     named = classes.join(groups, "id", "left").select("n", "p", "q", F.coalesce("component", "id").alias("component"))
-    found = sets.select("doc_id", "n", "p", "q").join(named, ["n", "p", "q"], "left")
+    found = sets.select("doc_id", "text_key", "n", "p", "q").join(named, ["n", "p", "q"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return found.select(
-        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
-    )
+    kept = F.coalesce(component == F.col("doc_id"), F.lit(True))
+    return found.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), kept.alias("kept"), "text_key")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text): doc_id, ``n_shingles``, ``component_id`` (the smallest
+    doc_id it is linked to, over any number of links, itself included) and ``kept`` (whether it is
+    that document).
+
+    A text with fewer words than a shingle has one shingle, all its words.  Null, empty and blank
+    texts have none and are linked with nothing; neither are rows without an id, which are kept.
+    Rows that share an id are kept or dropped by their texts' components."""
+    return _verdicts(docs, shingle_words).drop("text_key")
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, with the columns they came
-    with.  Of rows with equal id and text one stays."""
-    dropped = store_table(near_duplicates(docs, shingle_words).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct(), "dropped")
-    return docs.join(checked_broadcast(dropped), F.col("doc_id") == F.col("_dropped"), "left_anti").dropDuplicates(["doc_id", "text"])
+    with.  Of rows with equal id and text one stays; other texts under the id of a dropped one stay too."""
+    verdicts = _verdicts(docs, shingle_words).where("NOT kept")
+    dropped = store_table(verdicts.select(F.col("doc_id").alias("_dropped"), F.col("text_key").alias("_key")).distinct(), "dropped")
+    same = (F.col("doc_id") == F.col("_dropped")) & (F.xxhash64("text") == F.col("_key"))
+    return docs.join(checked_broadcast(dropped), same, "left_anti").dropDuplicates(["doc_id", "text"])

@@ -7,8 +7,11 @@ signed and unsigned numbers, and they are the same in every process and run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -17,6 +20,7 @@ _BYTE[65:91] = _BYTE[97:123]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _BLOCK = 1 << 20
+_SLICE_BYTES = 4 << 20
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -37,6 +41,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def text_slices(batch: pa.RecordBatch, texts: str) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces whose ``texts`` are of bounded size together, or that are one row."""
+    length = pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(length) // _SLICE_BYTES, prepend=-1))
+    for start, stop in zip(starts, [*starts[1:], len(batch)]):
+        yield batch.slice(start, stop - start)
+
+
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts and where each text starts; the last entry is the end."""
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32

@@ -165,6 +165,26 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_another_text_under_the_id_of_a_copy_stays(spark):
+    rows = [(1, prose(1, 80), "s"), (2, prose(1, 80), "s"), (2, prose(2, 80), "s"), (3, prose(3, 80), "s"), (3, prose(3, 80), "s")]
+    found = neardup.one_of_each(table(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in found) == sorted({(i, t) for i, t, _ in (rows[0], *rows[2:4])})
+
+
+def test_a_large_group_is_compared_with_its_centre_in_parts(spark):
+    rng, words = random.Random(9), prose(77, 120).split()
+    rows = [(i, " ".join(w if rng.random() > 0.008 else rng.choice(WORDS) for w in words), "s") for i in range(900)]
+    found = neardup.near_duplicates(table(spark, [*rows, (5000, prose(78, 120), "s")])).collect()
+    sets = {i: shingles(t, 5) for i, t, _ in rows}
+    linked, todo = {0}, [0]
+    while todo:
+        own = sets[todo.pop()]
+        near = [i for i, s in sets.items() if i not in linked and 100 * len(own & s) >= 80 * len(own | s)]
+        linked |= set(near)
+        todo += near
+    assert {r["doc_id"] for r in found if r["component_id"] == 0} == linked and len(linked) > 600
+
+
 def test_shared_passages_are_found_anywhere_in_a_text(spark):
     shared = prose(999, 55)
     rows = [(i, f"{prose(i, 10 + 7 * i)} {shared} {prose(i + 50, 40)}", "s") for i in range(4)]
