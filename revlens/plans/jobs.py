@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import approx as approx_ops
-from revlens.operators import audit, history, learn, monitoring, reports, sentiment
+from revlens.operators import audit, history, learn, monitoring, reports, sentiment, topics
 from revlens.operators import store as store_ops
 from revlens.plans import daily
 from revlens.plans.dashboard import refresh_dashboard
@@ -496,6 +496,12 @@ def review_bombing(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.review_bombing(_t(spark, data_dir).reviews)
 
 
+def complaint_topics(spark: SparkSession, data_dir: str, themes: int = topics.THEMES) -> DataFrame:
+    """The common themes of down-voted reviews and how each game's complaints divide over them."""
+    t = _t(spark, data_dir)
+    return topics.complaint_topics(t.reviews, t.games, themes)
+
+
 # -- monitoring -----------------------------------------------------------------------------
 def edited_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed reviews already stored whose text now differs; the store keeps the old text."""
