@@ -130,13 +130,17 @@ def _beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     Very many may be compared with one ``b``, the centre of a large group: they are dealt to several parts,
     and only the centre's own set is repeated for each.  There are few such centres, so how many parts they
     have is broadcast, after a size check."""
+    one = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("s_a"))
+    other = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("s_b"))
     parts = F.ceil(F.count(F.lit(1)) / _COMPARED_WITH_ONE).cast("int")
-    crowded = checked_broadcast(store_table(pairs.groupBy("b").agg(parts.alias("parts")).where("parts > 1"), "crowded"))
+    crowded = pairs.groupBy("b").agg(parts.alias("parts")).where("parts > 1")
+    if crowded.isEmpty():
+        return pairs.join(one, "a").join(other, "b")
+    crowded = checked_broadcast(store_table(crowded, "crowded"))
     own_part = F.pmod(F.xxhash64("a"), F.coalesce("parts", F.lit(1))).cast("int")
     dealt = pairs.join(crowded, "b", "left").select("a", "b", own_part.alias("part"))
-    one = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("s_a"))
-    other = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("s_b")).join(crowded, "b", "left")
-    other = other.withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))).drop("parts")
+    every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    other = other.join(crowded, "b", "left").withColumn("part", every_part).drop("parts")
     return dealt.join(one, "a").join(other, ["b", "part"]).drop("part")
 
 
