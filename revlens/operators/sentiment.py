@@ -327,7 +327,7 @@ def scoring_counts(reviews: DataFrame) -> DataFrame:
 
 # Unicode white space for the SQL statements below (DuckDB regular
 # expressions): the White_Space property plus U+001C..U+001F.
-_SQL_WS = r"\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}"
+SQL_WHITE_SPACE = r"\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}"
 
 # Tokens of every non-blank review with their three previous tokens, the
 # whole-text facts (a token that is not all caps, first "but") and, per
@@ -358,22 +358,22 @@ _TOKENS_SQL = r"""WITH src AS (
 )"""
 
 # The token steps without their leading WITH, for statements that add steps.
-TOKENS_SQL_BODY = _TOKENS_SQL.replace("WS", _SQL_WS).split("WITH ", 1)[1]
+TOKENS_SQL_BODY = _TOKENS_SQL.replace("WS", SQL_WHITE_SPACE).split("WITH ", 1)[1]
 
 TOKENIZE_SQL = (
-    "WITH " + _TOKENS_SQL.replace("WS", _SQL_WS).split("WITH ", 1)[1]
+    "WITH " + _TOKENS_SQL.replace("WS", SQL_WHITE_SPACE).split("WITH ", 1)[1]
     + "\nSELECT review_id, CAST(pos AS INTEGER) AS pos, tok AS token, lower(tok) AS lower FROM stripped"
 )
 
 LEXICON_HITS_SQL = (
-    "WITH " + _TOKENS_SQL.replace("WS", _SQL_WS).split("WITH ", 1)[1]
+    "WITH " + _TOKENS_SQL.replace("WS", SQL_WHITE_SPACE).split("WITH ", 1)[1]
     + "\nSELECT c.review_id, CAST(c.pos AS INTEGER) AS pos, c.tok AS token, l.valence"
     + "\nFROM ctx c JOIN lexicon l ON c.low = l.token"
 )
 
 # Fresh score of every review under the default rules.
 SCORE_REVIEWS_SQL = (
-    "WITH " + _TOKENS_SQL.replace("WS", _SQL_WS).split("WITH ", 1)[1]
+    "WITH " + _TOKENS_SQL.replace("WS", SQL_WHITE_SPACE).split("WITH ", 1)[1]
     + r""", hits AS (
   SELECT c.*, l.valence AS v FROM ctx c JOIN lexicon l ON c.low = l.token
 ), contrib AS (
@@ -419,7 +419,7 @@ SCORE_DRIFT_SQL = (
 
 BLANK_TEXT_SQL = (
     "SELECT review_id, review_text IS NULL OR NOT regexp_matches(review_text, '[^"
-    + _SQL_WS
+    + SQL_WHITE_SPACE
     + "]') AS blank FROM reviews"
 )
 

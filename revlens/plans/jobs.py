@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import approx as approx_ops
-from revlens.operators import audit, history, learn, monitoring, reports, sentiment, topics
+from revlens.operators import aspects, audit, history, learn, monitoring, reports, sentiment, topics
 from revlens.operators import store as store_ops
 from revlens.plans import daily
 from revlens.plans.dashboard import refresh_dashboard
@@ -502,6 +502,12 @@ def complaint_topics(spark: SparkSession, data_dir: str, themes: int = topics.TH
     return topics.complaint_topics(t.reviews, t.games, themes)
 
 
+def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What players praise and fault in each game, from the sentences that mention its aspects."""
+    t = _t(spark, data_dir)
+    return aspects.aspect_sentiment(t.reviews, t.lexicon)
+
+
 # -- monitoring -----------------------------------------------------------------------------
 def edited_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed reviews already stored whose text now differs; the store keeps the old text."""
