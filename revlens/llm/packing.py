@@ -174,16 +174,17 @@ def pack_shards(items: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     shard) with ``bin``, ``offset`` and the bin's ``fill``."""
     def epoch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
-            best = [
-                evolve([int(x) for x in r.lengths], [[[int(x) for x in b] for b in e] for e in r.elites], limit, hash((r.shard, r.island, len(r.elites))))
-                for r in x.itertuples()
-            ]
+            best = []
+            for r in x.itertuples():
+                elites = [e for e in ([[int(x) for x in b] for b in e] for e in r.elites) if e != [[0]]]
+                best.append(evolve([int(x) for x in r.lengths], elites, limit, hash((r.shard, r.island, len(elites)))))
             yield pd.DataFrame({"shard": x.shard, "island": x.island, "lengths": x.lengths, "best": best})
 
     islands = (
         items.groupBy("shard")
         .agg(F.sort_array(F.collect_list(F.col("length").cast("int"))).alias("lengths"))
-        .withColumn("elites", F.array().cast("array<array<array<int>>>"))
+        # No elite yet, but no empty list either: reading nested lists that are all empty can crash a worker.
+        .withColumn("elites", F.array(F.array(F.array(F.lit(0)))))
     )
     for _ in range(EPOCHS):
         evolved = islands.select("shard", "lengths", "elites", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island")).mapInPandas(
