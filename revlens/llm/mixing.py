@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.llm.columns import keeps_columns
 from revlens.session import checked_broadcast, store_table
 
 WEIGHTS = (5, 2, 1)
@@ -119,6 +120,7 @@ def mixing_report(docs: DataFrame) -> DataFrame:
     )
 
 
+@keeps_columns("doc_id", "text", "source")
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns it came with."""
     taken = mix_sources(docs).where(F.col("_times") > 0)

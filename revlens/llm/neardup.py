@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.llm.columns import keeps_columns
 from revlens.llm.components import connected_components
 from revlens.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from revlens.session import checked_broadcast, store_table
@@ -227,6 +228,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     return _verdicts(docs, shingle_words).drop("text_key")
 
 
+@keeps_columns("doc_id", "text")
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, with the columns they came
     with.  Of rows with equal id and text one stays; other texts under the id of a dropped one stay too."""

@@ -3,9 +3,9 @@
 Addresses, network addresses, card and phone numbers are found by their form.  Hiding
 them is not enough where other words point to the same person: if a large part of the
 documents with a word also hold one protected value, a reader who sees the word can infer
-the value.  The pointwise mutual information of word and value, as a
-share of the value's own information content, measures that; words above a threshold are
-replaced by a general term in the documents that hold the value.
+the value.  What the word leaves unknown of the value, in bits, measures that: -log2 of the value's
+share of the documents with the word.  Words that leave little unknown and tell more than chance
+are replaced by a general term in the documents that hold the value.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.columns import keeps_columns
+from revlens.llm.components import connected_components
 from revlens.session import checked_broadcast, store_table
 
 # Leftmost, non-overlapping matches.  Possessive repeats and the look-behinds change no match;
@@ -30,7 +32,11 @@ _AT_MOST_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 _IN_WORDS = r"\p{L}\p{N}"
 MIN_CONTEXTS = 3
-MAX_DISCLOSURE = 0.9
+# One bit unknown: the value is as likely as not.  The limit does not move with the size of the corpus.
+MAX_UNKNOWN_BITS = 1.0
+MIN_GAINED_BITS = 1.0
+# Texts count as copies of one another if they agree in the smallest hashes of a band.
+_BANDS, _BAND_HASHES = 6, 3
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -107,12 +113,19 @@ def _words(text: Column) -> Column:
 
 def _values(docs: DataFrame) -> DataFrame:
     """For each of ``docs`` (doc_id, ``_text``) that holds values: doc_id, its ``entities``, the distinct
-    ``terms`` beside them in the whole text, and ``origin``, which edited copies of a text mostly share:
-    the smallest hash of three words in a row."""
+    ``terms`` beside them in the whole text, and ``origin``, the same for edited copies of one text."""
     found = _find(docs.select("doc_id", "_text"), {k: F.lit(p) for k, p in PATTERNS.items()}).where(F.size("_spans") > 0)
     found = found.select("doc_id", F.array_distinct(F.transform("_spans", _entity)).alias("entities"), _words(_without_spans(lambda kind: F.lit(" "))).alias("words"))
     three = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
-    return found.select("doc_id", "entities", F.array_distinct("words").alias("terms"), F.array_min(three).alias("origin"))
+    hashed = found.select("doc_id", "entities", F.array_distinct("words").alias("terms"), F.array_distinct(three).alias("three"))
+    smallest = lambda seed: F.array_min(F.transform("three", lambda h: F.xxhash64(F.lit(seed), h)))
+    least = [smallest(i) for i in range(_BANDS * _BAND_HASHES)]
+    bands = F.array(*[F.xxhash64(F.lit(b), *least[b * _BAND_HASHES : (b + 1) * _BAND_HASHES]) for b in range(_BANDS)])
+    banded = store_table(hashed.select("doc_id", "entities", "terms", bands.alias("bands")), "banded")
+    first = F.get("bands", F.lit(0))
+    groups = connected_components(banded.select(first.alias("a"), F.explode("bands").alias("b")))
+    origins = groups.join(banded.select(first.alias("id")).distinct(), "id", "left_semi").select(F.col("id").alias("first"), F.col("component").alias("origin"))
+    return banded.withColumn("first", first).join(checked_broadcast(store_table(origins, "origins")), "first").select("doc_id", "entities", "terms", "origin")
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
@@ -131,10 +144,9 @@ def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     near_terms = checked_broadcast(pairs.select("term").distinct())
     terms = docs.select(F.explode(F.array_distinct(_words(F.col("_text")))).alias("term"))
     counts = terms.join(near_terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    # 1 - log P(value | word) / log P(value): 1 if the word always comes with the value, 0 if as often as by chance.
-    given = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
-    disclosure = 1 - F.ln(given) / F.ln(F.least(F.col("n_entity") / F.lit(float(max(docs.count(), 1))), F.lit(0.5)))
-    return pairs.join(counts, "term").where(disclosure >= MAX_DISCLOSURE).select("entity", "term")
+    unknown = -F.log2(F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0)))
+    gained = -F.log2(F.col("n_entity") / F.lit(float(max(docs.count(), 1)))) - unknown
+    return pairs.join(counts, "term").where((unknown <= MAX_UNKNOWN_BITS) & (gained >= MIN_GAINED_BITS)).select("entity", "term")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -181,6 +193,7 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     )
 
 
+@keeps_columns("doc_id", "text", "n_chars")
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets, with the columns they came
     with; ``n_chars``, if there is one, follows the text.  Of overlapping spans all

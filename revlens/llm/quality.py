@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.columns import keeps_columns
 from revlens.session import store_table
 
 _SPACE = r"[ \t-\r]+"
@@ -176,6 +177,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
     )
 
 
+@keeps_columns("text")
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that are kept, with the columns they came with."""
     return judge_quality(docs).where("_kept").select(*[F.col(f"`{c}`") for c in docs.columns])

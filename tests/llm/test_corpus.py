@@ -124,6 +124,17 @@ def test_short_and_distant_words_disclose(spark):
     assert all(found[i] == {"Ng", "u4711"} for i in range(4))
 
 
+def test_edited_copies_of_a_letter_keep_their_words(spark):
+    # A made-up letter with an address, sent in 60 versions, and a made-up person with another one.
+    rng, letter = random.Random(4), prose(900, 60).split()
+    rows = [(i, " ".join(w if rng.random() > 0.03 else rng.choice(WORDS) for w in letter) + " office@example.org", "s") for i in range(60)]
+    rows += [(100 + i, f"{prose(i, 30)} Kowalska ana.k@example.com", "s") for i in range(4)]
+    rows += [(1000 + i, prose(1000 + i, 50), "s") for i in range(2000)]
+    for docs in (rows, rows + [(5000 + i, prose(5000 + i, 50), "s") for i in range(2000)]):
+        found = terms(spark, docs)
+        assert {i: t for i, t in found.items() if t} == {100 + i: {"Kowalska"} for i in range(4)}
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = table(spark, [(i, prose(i, 20 + i % 30), ["a", "b", "c", None][(i % 7) % 4]) for i in range(1500)])
     rows = mixing.mixing_report(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
@@ -265,9 +276,11 @@ def test_packing_loses_no_token_and_little_room(spark, odd_docs):
 
 
 def test_every_stage_takes_odd_and_empty_tables_with_clashing_names(spark, odd_docs):
-    clashing = odd_docs.withColumns({c: F.lit(1) for c in ("id", "n", "value", "component", "size", "target", "term")})
+    names = "id n value component size target term _h _w _s _p _l _facts _votes _text _spans _given _size _key _times _copy _source _dropped"
+    clashing = odd_docs.withColumns({c: F.lit(7) for c in names.split()})
     for name, stage in corpus_pipeline.STAGES:
         for docs in (clashing, clashing.limit(0)):
             out = stage(spark, docs, "")
             assert name == "packing" or out.columns == docs.columns
+            assert name == "packing" or all(out.where(F.col(c).isNull() | (F.col(c) != 7)).isEmpty() for c in names.split()[-3:])
             assert (out.count() > 0) == (docs is clashing)
