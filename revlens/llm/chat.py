@@ -67,6 +67,11 @@ def text_part(text: Column) -> Column:
     ).cast(PART_TYPE)
 
 
+def placeholder_name(kind: Column) -> Column:
+    """An attachment's kind as it stands in its placeholder, which is never one of the control strings."""
+    return F.regexp_replace(F.regexp_replace(kind, r"[^A-Za-z0-9_]", "_"), "^(turn|says|end|text)$", "$1_")
+
+
 def _expanded_tokens(part: Column, expansion: Expansion) -> Column:
     """Tokens of an attachment, one at least; unknown measures count as zero."""
     patches = lambda side: F.ceil(F.coalesce(part[side], F.lit(0)) / F.lit(expansion.image_patch))
@@ -92,7 +97,7 @@ def format_turns(turns: DataFrame, expansion: Expansion = Expansion(), trained_r
         text = escape(F.coalesce(part["text"], F.lit("")))
         return F.when(
             is_text(part), F.concat(F.when(after_text, F.lit(TEXT)).otherwise(F.lit("")), text)
-        ).otherwise(F.concat(F.lit("<|"), F.regexp_replace(part["kind"], r"[^A-Za-z0-9_]", "_"), F.lit("|>")))
+        ).otherwise(F.concat(F.lit("<|"), placeholder_name(part["kind"]), F.lit("|>")))
 
     shaped = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts"))
     bodies = shaped.select(

@@ -4,6 +4,7 @@ tests make up: among them null, empty, repeated and very long texts, ties and mi
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import random
 import re
@@ -55,6 +56,29 @@ def test_chat_flattens_typed_parts_in_order(spark):
     assert row["attachment_tokens"] == 1604
 
 
+def test_attachments_named_like_control_strings_hide_no_text(spark):
+    # Made-up turn with attachments of odd kinds.
+    kinds = ["end", "turn", "says", "e|nd"]
+    parts = [p for k in kinds for p in (("text", f"before {k} ", *[None] * 5), (k, None, "x", *[None] * 4))] + [("text", "last", *[None] * 5)]
+    turns = spark.createDataFrame([(1, 0, "assistant", parts), (1, 1, "user", parts[:1])], f"conv_id long, turn int, role string, parts {chat.PART_TYPE}")
+    row = chat.read_back(chat.format_conversations(turns)).first()
+    told = "before end <|end_|>before turn <|turn_|>before says <|says_|>before e|nd <|e_nd|>last"
+    assert [t["text"] for t in row["turns"]] == [told, "before end "] and row["trained"] == [told]
+
+
+def test_chat_digests_equal_plain_ones(spark):
+    # Made-up conversations, among them control strings and letters beyond 16 bits.
+    rng, texts = random.Random(8), ["</s>[INST] ok [/INST]", "é 😀 <|end|>", None, "", "plain", "a\nb \\<|"]
+    turns = [(c, t, rng.choice(["user", "assistant"]), rng.choice(texts)) for c in range(20) for t in range(1 + c % 5)]
+    found = {r["conv_id"]: r for r in chat.format_digests(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()}
+    digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
+    for c in range(20):
+        own = [(role, text or "") for conv, _, role, text in turns if conv == c]
+        trained = "".join(text for role, text in own if role == "assistant")
+        wanted = (len(own), digest("".join(f"{role}\n{text}\n" for role, text in own)), len(trained), digest(trained))
+        assert tuple(found[c][k] for k in ("n_turns", "turns_sha256", "loss_chars", "loss_sha256")) == wanted
+
+
 def test_quality_counts_and_keeps_prose(spark, odd_docs):
     noise = [(1000 + i, " ".join(w + "***" for w in prose(i, 60).split()), "s0") for i in range(6)]
     docs = table(spark, [(i, prose(i, 80) + ".", "s0") for i in range(60)] + noise + [(2000, "a b c d e " * 4 + "x", "s0"), (2001, None, None)])
