@@ -11,6 +11,7 @@ many documents keep (a common passage) are used last: two similar documents shar
 most of their sketches, so they meet in a rare value too, unless they hold little else.
 And members of a list are first compared with its most typical one; only members
 that are not connected after that are compared with each other, by their rarest shingles.
+Sets whose sizes rule a link out are never compared, and only sets that are compared are moved.
 """
 
 from __future__ import annotations
@@ -70,8 +71,8 @@ def shingle_sets(docs: DataFrame, shingle_words: int, whole: bool = False) -> Da
 
 
 def _inverted_lists(classes: DataFrame) -> DataFrame:
-    """``value``, ``id`` and ``centre`` for the values that each set is listed under, for lists of two
-    sets or more.  The centre is the member with most common values in its sketch."""
+    """``value``, ``id``, ``n``, ``centre`` and the centre's size ``n_centre`` for the values that each set
+    is listed under, for lists of two sets or more.  The centre is the member with most common values in its sketch."""
     limit = max(_COMMON_LEAST, classes.count() * _COMMON_SHARE)
     kept = classes.select(F.explode("sketch").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("times"))
     common = np.sort(np.array([r["value"] for r in kept.where(F.col("times") > limit).select("value").collect()], np.int64))
@@ -90,8 +91,14 @@ def _inverted_lists(classes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["value", "id", "n", "typical"])
 
     lists = store_table(classes.select("id", "n", "sketch").mapInArrow(listed, "value long, id long, n long, typical long"), "lists")
-    meeting = lists.groupBy("value").agg(F.count(F.lit(1)).alias("length"), F.max(F.struct("typical", (-F.col("id")).alias("id"))).alias("centre"))
-    return lists.join(meeting.where("length > 1").select("value", (-F.col("centre.id")).alias("centre")), "value").drop("n", "typical")
+    meeting = lists.groupBy("value").agg(F.count(F.lit(1)).alias("length"), F.max(F.struct("typical", (-F.col("id")).alias("id"), "n")).alias("centre"))
+    centres = meeting.where("length > 1").select("value", (-F.col("centre.id")).alias("centre"), F.col("centre.n").alias("n_centre"))
+    return lists.drop("typical").join(centres, "value")
+
+
+def _sizes_allow(one: str, other: str) -> str:
+    """Whether sets of these sizes can reach the threshold: they share the smaller one at most."""
+    return f"100 * LEAST({one}, {other}) >= {round(100 * SIMILARITY)} * GREATEST({one}, {other})"
 
 
 def _rarest_shingles(sets: DataFrame) -> DataFrame:
@@ -100,17 +107,17 @@ def _rarest_shingles(sets: DataFrame) -> DataFrame:
 
     Two sets at the threshold share so much of each that, with all shingles in one order, the first
     few of both hold a shared one: a ninth of the smaller set (``early``) and a fifth of the larger.
-    With the rarest first, edited copies of one text meet only where they share an edit."""
+    With the rarest first, edited copies of one text meet only where they share an edit.  Shingles of one
+    set alone come before all others, so that their number is all that is needed of them."""
     percent = round(100 * SIMILARITY)
-    shingles = sets.select("id", F.explode("shingles").alias("value"))
-    times = shingles.groupBy("value").agg(F.count(F.lit(1)).cast("int").alias("times"))
-    own = Window.partitionBy("id")
-    ranked = shingles.join(times, "value").select(
-        "id", "value", "times", F.row_number().over(own.orderBy("times", "value")).alias("place"), F.sum("times").over(own).alias("score")
-    )
+    shingles = sets.select("id", "n", F.explode("shingles").alias("value"))
+    times = shingles.groupBy("value").agg(F.count(F.lit(1)).cast("int").alias("times")).where("times > 1")
+    own = Window.partitionBy("id", "n")
+    alone = F.col("n") - F.count(F.lit(1)).over(own)
+    place, score = alone + F.row_number().over(own.orderBy("times", "value")), alone + F.sum("times").over(own)
+    ranked = shingles.join(times, "value").select("id", "n", "value", place.alias("place"), score.alias("score"))
     of_larger, of_smaller = (f"n - ({x} * n + {y - 1}) div {y} + 1" for x, y in ((percent, 100), (2 * percent, 100 + percent)))
-    first = ranked.where("times > 1").join(sets.select("id", "n"), "id").where(f"place <= {of_larger}")
-    return first.select("id", "n", "value", "place", "score", F.expr(f"place <= {of_smaller}").alias("early"))
+    return ranked.where(f"place <= {of_larger}").withColumn("early", F.expr(f"place <= {of_smaller}"))
 
 
 def _pairs(first: DataFrame, groups: DataFrame) -> DataFrame:
@@ -128,21 +135,21 @@ def _pairs(first: DataFrame, groups: DataFrame) -> DataFrame:
 def _beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     """The ``pairs`` (a, b) with the sizes and the ``column`` of both sets.
 
-    Very many may be compared with one ``b``, the centre of a large group: they are dealt to several parts,
-    and only the centre's own set is repeated for each.  There are few such centres, so how many parts they
-    have is broadcast, after a size check."""
+    Sets are large and pairs are small: unless there are very many, pairs are broadcast to where the sets
+    are, and only sets of a pair are moved, to their ``b``.  Very many may be compared with one ``b``, the
+    centre of a large group: they are dealt to several parts, and only the centre's own set is repeated for each."""
     one = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("s_a"))
     other = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("s_b"))
     parts = F.ceil(F.count(F.lit(1)) / _COMPARED_WITH_ONE).cast("int")
-    crowded = pairs.groupBy("b").agg(parts.alias("parts")).where("parts > 1")
+    compared = store_table(pairs.groupBy("b").agg(parts.alias("parts")), "compared")
+    other = other.join(checked_broadcast(compared), "b")
+    crowded = compared.where("parts > 1")
     if crowded.isEmpty():
-        return pairs.join(one, "a").join(other, "b")
-    crowded = checked_broadcast(store_table(crowded, "crowded"))
+        return checked_broadcast(pairs).join(one, "a").join(other.drop("parts"), "b")
     own_part = F.pmod(F.xxhash64("a"), F.coalesce("parts", F.lit(1))).cast("int")
-    dealt = pairs.join(crowded, "b", "left").select("a", "b", own_part.alias("part"))
-    every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
-    other = other.join(crowded, "b", "left").withColumn("part", every_part).drop("parts")
-    return dealt.join(one, "a").join(other, ["b", "part"]).drop("part")
+    dealt = pairs.join(checked_broadcast(crowded), "b", "left").select("a", "b", own_part.alias("part"))
+    other = other.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    return checked_broadcast(dealt).join(one, "a").join(other, ["b", "part"]).drop("part")
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -169,10 +176,10 @@ def _as_links(groups: DataFrame) -> DataFrame:
 
 
 def grouped(lists: DataFrame, sketches: DataFrame, full_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``id`` and ``component`` of all ids that are linked, given the ``lists`` they meet in (value, id,
-    and the list's ``centre``), their ``sketches`` (id, n, sketch) and a function that returns the full
-    sets (id, n, shingles) for a table of ids."""
-    near_centre = lists.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    """``id`` and ``component`` of all ids that are linked, given the ``lists`` they meet in (value, id, n,
+    and the list's ``centre`` and ``n_centre``), their ``sketches`` (id, n, sketch) and a function that
+    returns the full sets (id, n, shingles) for a table of ids."""
+    near_centre = lists.where(f"id <> centre AND {_sizes_allow('n', 'n_centre')}").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     likely = _likely(store_table(near_centre, "near-centre"), sketches)
     links = store_table(_confirmed(likely, store_table(full_sets(_ids(likely)), "shingles")), "confirmed")
     groups = store_table(connected_components(links), "groups")
@@ -181,8 +188,10 @@ def grouped(lists: DataFrame, sketches: DataFrame, full_sets: Callable[[DataFram
     members = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = members.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("length"))
     left = store_table(members.join(mixed.where("x < y").select("value", "length"), "value"), "open")
-    short = left.where(f"length <= {_SHORT_LIST} AND id <> centre")
-    pairs = short.alias("l").join(short.alias("r"), F.expr("l.value = r.value AND l.component < r.component"))
+    # Another text under the centre's id has been compared with nothing yet.
+    short = left.where(f"length <= {_SHORT_LIST} AND (id <> centre OR n <> n_centre)")
+    apart = f"l.value = r.value AND l.component < r.component AND {_sizes_allow('l.n', 'r.n')}"
+    pairs = short.alias("l").join(short.alias("r"), F.expr(apart))
     likely = _likely(store_table(pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), "short-pairs"), sketches)
     crowd = store_table(left.where(f"length > {_SHORT_LIST}").select("id", "component").distinct(), "crowd")
     sets = store_table(full_sets(crowd.select("id").union(_ids(likely)).distinct()), "shingles")
@@ -209,7 +218,7 @@ def _verdicts(docs: DataFrame, shingle_words: int) -> DataFrame:
         texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id"), "left_semi")
         return shingle_sets(texts, shingle_words, whole=True).select(F.col("doc_id").alias("id"), "n", "shingles")
 
-    groups = grouped(lists.select("value", "id", "centre"), classes, full_sets)
+    groups = grouped(lists, classes, full_sets)
     named = classes.join(groups, "id", "left").select("n", "p", "q", F.coalesce("component", "id").alias("component"))
     found = sets.select("doc_id", "text_key", "n", "p", "q").join(named, ["n", "p", "q"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

@@ -200,6 +200,22 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_only_sets_of_similar_sizes_are_compared(spark, monkeypatch):
+    rows = [(i, f"{prose(88, 60)} {prose(100 + i, 12 * i)}", "s") for i in range(20)]
+    compared, beside = [], neardup._beside
+    monkeypatch.setattr(neardup, "_beside", lambda pairs, *more: compared.extend(map(tuple, pairs.collect())) or beside(pairs, *more))
+    found = {r["doc_id"]: r["component_id"] for r in neardup.near_duplicates(table(spark, rows), 4).collect()}
+    sizes = {i: len(shingles(t, 4)) for i, t, _ in rows}
+    assert compared and all(100 * min(sizes[a], sizes[b]) >= 80 * max(sizes[a], sizes[b]) for a, b in compared)
+    assert found == {i: 0 if i == 1 else i for i in range(20)}
+
+
+def test_a_copy_of_another_text_under_a_centres_id_is_found(spark):
+    rows = [(1, f"{prose(88, 60)} {prose(89, 300)}", "s"), (1, prose(88, 60), "s"), (2, f"{prose(88, 60)} more", "s"), (3, prose(90, 60), "s")]
+    found = neardup.near_duplicates(table(spark, rows), 4).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(1, 1), (2, 1), (3, 3)}
+
+
 def test_another_text_under_the_id_of_a_copy_stays(spark):
     rows = [(1, prose(1, 80), "s"), (2, prose(1, 80), "s"), (2, prose(2, 80), "s"), (3, prose(3, 80), "s"), (3, prose(3, 80), "s")]
     found = neardup.one_of_each(table(spark, rows)).collect()
